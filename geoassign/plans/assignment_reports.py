@@ -303,3 +303,41 @@ def airport_nearby_users(spark: SparkSession, base_dir: str, radius_km: float =
         F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests"),
         F.coalesce("n_uuids", F.lit(0)).cast("bigint").alias("n_uuids"),
     )
+
+
+def impossible_travel(spark: SparkSession, base_dir: str, min_km: float = 100.0,
+                      max_speed_kmh: float = 1000.0, bucket_hours: int = 24) -> DataFrame:
+    """Consecutive requests of one user id too far apart for the time between them.
+
+    A user's requests are ordered by (event_ts, request_id).  Ordering a very
+    active id in one window would put all its rows in one task, so the
+    ordering runs per (uuid, time bucket); the first request of a bucket takes
+    its predecessor from a table with one row per (uuid, bucket).
+    """
+    from ..operators.ordered import with_next
+
+    run = AssignmentRun(spark, base_dir)
+    rows = run.geolocated().dropDuplicates(["request_id"]).select(
+        "uuid", "request_id", "event_ts", "lat", "lon"
+    )
+    staged = rows.withColumn("_key", F.struct("event_ts", "request_id"))
+    bucket = F.floor(F.unix_micros("event_ts") / (bucket_hours * 3_600_000_000))
+    w = Window.partitionBy("uuid", "_b").orderBy("_key")
+    staged = staged.withColumn("_b", bucket)
+    prev = F.lag(F.struct("event_ts", "request_id", "lat", "lon")).over(w)
+    staged = staged.withColumn("_prev", prev)
+    last_per_bucket = staged.groupBy("uuid", "_b").agg(
+        F.max(F.struct(F.col("_key").alias("k"), F.struct("event_ts", "request_id", "lat", "lon").alias("v"))).alias("_last")
+    )
+    wb = Window.partitionBy("uuid").orderBy("_b")
+    carry = last_per_bucket.select("uuid", "_b", F.lag(F.col("_last.v")).over(wb).alias("_carry"))
+    joined = staged.join(carry, ["uuid", "_b"], "left")
+    previous = F.coalesce(F.col("_prev"), F.col("_carry"))
+    pairs = joined.where(previous.isNotNull()).select(
+        "uuid", "request_id", previous["request_id"].alias("prev_request_id"),
+        haversine_km(previous["lat"], previous["lon"], F.col("lat"), F.col("lon")).alias("distance_km"),
+        ((F.unix_micros("event_ts") - F.unix_micros(previous["event_ts"])) / 3.6e9).alias("hours"),
+    )
+    return pairs.where(
+        (F.col("distance_km") >= min_km) & (F.col("distance_km") > max_speed_kmh * F.col("hours"))
+    )

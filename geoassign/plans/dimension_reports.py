@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_timestamp
+from ..operators import blocks as blocks_ops
 from ..operators.dimensions import (
     AIRPORT_KEY,
     BLOCK_KEY,
@@ -86,3 +87,51 @@ def block_prefix_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         "prefix_len", "n_blocks", "n_positions",
         F.coalesce("n_host_bits_lines", F.lit(0)).alias("n_host_bits_lines"),
     )
+
+
+def _dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..session import materialize
+
+    return materialize(network_dimension(_blocks(spark, base_dir)))
+
+
+def nested_block_parents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each block with the most specific other block enclosing it."""
+    return blocks_ops.nested_parents(_dimension(spark, base_dir))
+
+
+def block_parent_distance_outliers(spark: SparkSession, base_dir: str,
+                                   min_km: float = 1000.0) -> DataFrame:
+    """Blocks placed more than ``min_km`` from their parent block."""
+    return blocks_ops.parent_distance_outliers(_dimension(spark, base_dir), min_km)
+
+
+def block_coverage_by_octet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocks and covered addresses per first octet of the address space."""
+    return blocks_ops.coverage_by_octet(_dimension(spark, base_dir))
+
+
+def flatten_blocks_to_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disjoint address ranges with the position their longest-prefix block gives."""
+    return blocks_ops.flatten_ranges(_dimension(spark, base_dir))
+
+
+def collapse_sibling_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A smaller block table that locates every address as the dimension does."""
+    return blocks_ops.collapse_siblings(_dimension(spark, base_dir))
+
+
+def export_block_dimension(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the dimension as clean feed lines into the new folder ``out_dir``."""
+    from ..sources.sinks import write_lines
+
+    lines = blocks_ops.export_lines(_dimension(spark, base_dir))
+    write_lines(lines, out_dir)
+    return lines
+
+
+def block_dimension_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the dimension as feed lines into a new folder under the work root."""
+    from ..session import new_folder
+
+    return export_block_dimension(spark, base_dir, new_folder(spark, "block-export"))
