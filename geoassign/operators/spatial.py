@@ -32,23 +32,35 @@ SEARCH_ROUNDS_KM = (5.0, 25.0, 200.0, 1000.0)
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 
 
-def _airport_cells(airports: DataFrame, cell_deg: float) -> DataFrame:
-    return airports.select(
+def _airport_cells(airports: DataFrame, cell_deg: float, versioned: bool = False) -> DataFrame:
+    cols = [
         F.col("iata"),
         F.col("lat").alias("_alat"),
         F.col("lon").alias("_alon"),
-        cell_of(F.col("lat"), F.col("lon"), cell_deg).alias("_cell"),
-    )
+        cell_of(F.col("lat"), F.col("lon"), cell_deg).alias("_acell" if versioned else "_cell"),
+    ]
+    if versioned:
+        cols += [F.col("valid_from").alias("_vfrom"), F.col("valid_to").alias("_vto")]
+    return airports.select(*cols)
 
 
 def _candidates(points: DataFrame, airports: DataFrame, radius_km: float, how: str,
-                lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Points expanded to their search cells and joined with airports there."""
+                lat: str = "lat", lon: str = "lon", at: str = None) -> DataFrame:
+    """Points expanded to their search cells and joined with airports there.
+
+    With ``at``, airports are versions with ``valid_from``/``valid_to`` and a
+    point only meets the versions valid at its ``at`` time.
+    """
     cell_deg = cell_size_for(radius_km)
     expanded = points.withColumn(
         "_cell", F.explode(cap_cells(F.col(lat), F.col(lon), radius_km, cell_deg))
     )
-    joined = expanded.join(F.broadcast(_airport_cells(airports, cell_deg)), "_cell", how)
+    cells = _airport_cells(airports, cell_deg, versioned=at is not None)
+    if at is None:
+        joined = expanded.join(F.broadcast(cells), "_cell", how)
+    else:
+        valid = (F.col("_vfrom") <= F.col(at)) & (F.col("_vto").isNull() | (F.col(at) < F.col("_vto")))
+        joined = expanded.join(F.broadcast(cells), (expanded["_cell"] == cells["_acell"]) & valid, how)
     return joined.withColumn(
         "_dist", haversine_km(F.col(lat), F.col(lon), F.col("_alat"), F.col("_alon"))
     )
@@ -72,26 +84,31 @@ def _search_radii(radius_km: float) -> list:
 
 
 def nearest_within(points: DataFrame, airports: DataFrame,
-                   radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+                   radius_km: float = DEFAULT_RADIUS_KM, at: str = None) -> DataFrame:
     """Nearest airport within ``radius_km`` of each distinct (lat, lon).
 
     One row per distinct position of ``points``: lat, lon, iata, distance_km.
     Equal distances go to the smallest code; iata and distance_km are NULL
     when no airport is in range.  ``radius_km`` may be ``math.inf``.
+
+    With ``at`` (a timestamp column of ``points``), ``airports`` holds
+    versions with valid_from and valid_to, and each distinct (lat, lon, at)
+    is searched among the versions valid at that time.
     """
-    pending = points.select("lat", "lon").distinct()
+    keys = ["lat", "lon"] + ([at] if at else [])
+    pending = points.select(*keys).distinct()
     radii = _search_radii(radius_km)
     settled = []
     for i, r in enumerate(radii):
-        pairs = _candidates(pending, airports, r, "left")
+        pairs = _candidates(pending, airports, r, "left", at=at)
         in_range = F.col("_dist") <= r
         key = F.when(in_range, nearest_key(F.col("_dist"), F.col("iata")))
-        best = pairs.groupBy("lat", "lon").agg(
+        best = pairs.groupBy(*keys).agg(
             F.min(key).alias("_key"),
             F.min_by(F.when(in_range, F.col("_dist")), key).alias("distance_km"),
         )
         best = best.select(
-            "lat", "lon", iata_of_key(F.col("_key")).alias("iata"), "distance_km"
+            *keys, iata_of_key(F.col("_key")).alias("iata"), "distance_km"
         )
         if i < len(radii) - 1:
             # One row per point; kept so that the settled rows and the next
@@ -102,7 +119,7 @@ def nearest_within(points: DataFrame, airports: DataFrame,
             settled.append(best)
         else:
             settled.append(best.where(F.col("iata").isNotNull()))
-            pending = best.where(F.col("iata").isNull()).select("lat", "lon")
+            pending = best.where(F.col("iata").isNull()).select(*keys)
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

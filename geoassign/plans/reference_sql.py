@@ -128,12 +128,17 @@ point_nearest AS (
   FROM point_airports WHERE distance_km <= 5000 GROUP BY lat, lon),
 assigned AS (
   SELECT g.*, p.iata, p.distance_km
-  FROM geolocated g LEFT JOIN point_nearest p USING (lat, lon))
+  FROM geolocated g LEFT JOIN point_nearest p USING (lat, lon)),
+block_releases AS (SELECT DISTINCT release_ts AS r FROM block_lines),
+airport_releases AS (SELECT DISTINCT release_ts AS r FROM airport_lines)
 """
 
 
 def _query(body: str) -> str:
-    return "WITH " + PARSED_FEEDS.strip() + "\n" + body.strip() + "\n"
+    """The shared CTEs followed by ``body``: more CTEs and a SELECT, or a SELECT."""
+    body = body.strip()
+    joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+    return "WITH " + PARSED_FEEDS.strip() + joiner + body + "\n"
 
 
 ASSIGN_NEAREST_AIRPORTS = _query("SELECT request_id, uuid, iata FROM assigned")
@@ -196,3 +201,81 @@ SELECT 'request', outcome, count(*) FROM (
   FROM parsed_requests p
   LEFT JOIN (SELECT DISTINCT request_id, iata FROM assigned) a
     ON p.reject_reason IS NULL AND p.request_id = a.request_id) GROUP BY ALL""")
+
+_SNAPSHOTS = f"""
+block_snap AS (
+  SELECT r, network, prefix_len, lat, lon FROM (
+    SELECT s.r, v.network, v.prefix_len, v.lat, v.lon,
+           row_number() OVER (PARTITION BY s.r, v.network, v.prefix_len
+                              ORDER BY v.release_ts DESC, v.lat DESC, v.lon DESC) AS rn
+    FROM snapshot_times s JOIN valid_blocks v ON v.release_ts <= s.r) WHERE rn = 1),
+airport_snap AS (
+  SELECT r, iata, lat, lon FROM (
+    SELECT s.r, v.iata, v.lat, v.lon,
+           row_number() OVER (PARTITION BY s.r, v.iata
+                              ORDER BY v.release_ts DESC, v.lat DESC, v.lon DESC) AS rn
+    FROM airport_times s JOIN valid_airports v ON v.release_ts <= s.r) WHERE rn = 1),
+address_at AS (
+  SELECT a.ip_long, a.b, arg_max(s.network, s.prefix_len) AS network, max(s.prefix_len) AS prefix_len
+  FROM address_times a JOIN block_snap s
+    ON s.r = a.b AND a.ip_long BETWEEN s.network AND s.network + (1::BIGINT << (32 - s.prefix_len)) - 1
+  GROUP BY a.ip_long, a.b),
+address_pos AS (
+  SELECT x.ip_long, x.b, x.network, x.prefix_len, s.lat, s.lon
+  FROM address_at x JOIN block_snap s
+    ON s.r = x.b AND s.network = x.network AND s.prefix_len = x.prefix_len),
+point_times AS (
+  SELECT DISTINCT p.lat, p.lon, t.q FROM address_pos p JOIN address_times t USING (ip_long, b)),
+nearest_at AS (
+  SELECT lat, lon, q, arg_min(iata, (d, iata)) AS iata FROM (
+    SELECT p.lat, p.lon, p.q, a.iata, {_distance('p.lat', 'p.lon', 'a.lat', 'a.lon')} AS d
+    FROM point_times p JOIN airport_snap a ON a.r = p.q) WHERE d <= 5000 GROUP BY lat, lon, q),
+assigned_at AS (
+  SELECT t.ip_long, t.b, t.q, p.prefix_len, p.lat, p.lon, n.iata
+  FROM address_times t JOIN address_pos p USING (ip_long, b)
+  LEFT JOIN nearest_at n ON n.lat = p.lat AND n.lon = p.lon AND n.q = t.q)
+"""
+
+ASSIGN_AIRPORTS_AS_OF_EVENT = _query(f"""
+request_times AS (
+  SELECT v.*, (SELECT max(r) FROM block_releases WHERE r <= v.event_ts) AS b,
+         (SELECT max(r) FROM airport_releases WHERE r <= v.event_ts) AS q
+  FROM valid_requests v),
+snapshot_times AS (SELECT DISTINCT b AS r FROM request_times WHERE b IS NOT NULL),
+airport_times AS (SELECT DISTINCT q AS r FROM request_times WHERE q IS NOT NULL),
+address_times AS (SELECT DISTINCT ip_long, b, q FROM request_times WHERE b IS NOT NULL),
+{_SNAPSHOTS.strip()}
+SELECT r.request_id, r.uuid, a.prefix_len, a.lat, a.lon, a.iata
+FROM request_times r JOIN assigned_at a USING (ip_long, b, q)""")
+
+ASSIGNMENT_DRIFT = _query(f"""
+moments AS (SELECT TIMESTAMPTZ '2026-07-31 00:00:00+00' AS r
+            UNION ALL SELECT TIMESTAMPTZ '2026-09-30 00:00:00+00'),
+snapshot_times AS (SELECT r FROM moments),
+airport_times AS (SELECT r FROM moments),
+address_times AS (
+  SELECT DISTINCT v.ip_long, m.r AS b, m.r AS q FROM valid_requests v, moments m),
+{_SNAPSHOTS.strip()},
+per_address AS (
+  SELECT DISTINCT v.ip_long,
+    (SELECT iata FROM assigned_at a WHERE a.ip_long = v.ip_long
+       AND a.b = TIMESTAMPTZ '2026-07-31 00:00:00+00') AS iata_t1,
+    (SELECT iata FROM assigned_at a WHERE a.ip_long = v.ip_long
+       AND a.b = TIMESTAMPTZ '2026-09-30 00:00:00+00') AS iata_t2
+  FROM valid_requests v)
+SELECT ip_long, iata_t1, iata_t2 FROM per_address WHERE iata_t1 IS DISTINCT FROM iata_t2""")
+
+RELEASE_REASSIGNMENTS = _query(f"""
+snapshot_times AS (SELECT DISTINCT release_ts AS r FROM block_lines),
+airport_times AS (SELECT TIMESTAMPTZ '9999-12-31 00:00:00+00' AS r),
+address_times AS (
+  SELECT DISTINCT v.ip_long, s.r AS b, TIMESTAMPTZ '9999-12-31 00:00:00+00' AS q
+  FROM valid_requests v, snapshot_times s),
+{_SNAPSHOTS.strip()},
+states AS (
+  SELECT t.ip_long, t.b AS release_ts, a.iata,
+         lag(a.iata) OVER (PARTITION BY t.ip_long ORDER BY t.b) AS iata_before,
+         row_number() OVER (PARTITION BY t.ip_long ORDER BY t.b) AS k
+  FROM address_times t LEFT JOIN assigned_at a USING (ip_long, b))
+SELECT release_ts, ip_long, iata_before, iata AS iata_after FROM states
+WHERE k > 1 AND iata_before IS DISTINCT FROM iata""")

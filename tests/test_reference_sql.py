@@ -8,6 +8,8 @@ import pytest
 
 from geoassign.plans import assignment_reports as ar
 from geoassign.plans import feed_reports as fr
+from geoassign.plans import history_reports as hr
+from geoassign.plans import jobs
 from geoassign.plans import reference_sql as sql
 from geoassign.plans import spatial_reports as sr
 
@@ -21,6 +23,11 @@ CASES = {
     "unlocated_user_report": (ar.unlocated_user_report, sql.UNLOCATED_REQUESTS),
     "nearest_airport_per_point": (sr.nearest_airport_per_point, sql.NEAREST_AIRPORT_PER_POINT),
     "feed_reconciliation": (ar.feed_reconciliation, sql.FEED_RECONCILIATION),
+    "network_feed_load": (jobs.network_feed_load, sql.NETWORK_DIMENSION),
+    "airport_feed_load": (jobs.airport_feed_load, sql.AIRPORT_DIMENSION),
+    "assign_airports_as_of_event": (hr.assign_airports_as_of_event, sql.ASSIGN_AIRPORTS_AS_OF_EVENT),
+    "assignment_drift": (hr.assignment_drift, sql.ASSIGNMENT_DRIFT),
+    "release_reassignments": (hr.release_reassignments, sql.RELEASE_REASSIGNMENTS),
 }
 
 
