@@ -137,6 +137,45 @@ def flatten_ranges(dim: DataFrame) -> DataFrame:
     )
 
 
+def _cidr_cover(first: F.Column, last: F.Column) -> F.Column:
+    """Array of (network, prefix_len) of the fewest aligned blocks tiling [first, last]."""
+
+    def step(state, _):
+        pos = state["pos"]
+        remaining = last - pos + 1
+        low_bit = F.when(pos == 0, F.lit(1 << 32)).otherwise(pos.bitwiseAND(-pos))
+        fit = F.pow(F.lit(2.0), F.floor(F.log2(remaining.cast("double")))).cast("bigint")
+        size = F.least(low_bit, fit)
+        plen = (F.lit(32) - F.log2(size.cast("double"))).cast("int")
+        block = F.struct(pos.alias("network"), plen.alias("prefix_len"))
+        active = pos <= last
+        return F.struct(
+            F.when(active, pos + size).otherwise(pos).alias("pos"),
+            F.when(active, F.concat(state["out"], F.array(block))).otherwise(state["out"]).alias("out"),
+        )
+
+    empty = F.array().cast("array<struct<network:bigint,prefix_len:int>>")
+    init = F.struct(first.cast("bigint").alias("pos"), empty.alias("out"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), init, step)["out"]
+
+
+def disjoint_blocks(dim: DataFrame) -> DataFrame:
+    """Non-overlapping blocks giving every address its longest-prefix position.
+
+    Each flattened range is re-cut into aligned CIDR blocks (at most 62 per
+    range).  Since no two blocks overlap, an address matches at most one, and
+    a lookup needs no aggregate: this is what streaming and incremental jobs
+    join against.
+    """
+    ranges = flatten_ranges(dim)
+    blocks = ranges.select(
+        F.explode(_cidr_cover(F.col("first_address"), F.col("last_address"))).alias("_b"), "lat", "lon"
+    )
+    return blocks.select(
+        F.col("_b.network").alias("network"), F.col("_b.prefix_len").alias("prefix_len"), "lat", "lon"
+    )
+
+
 def drop_redundant(dim: DataFrame) -> DataFrame:
     """Blocks whose position differs from their parent's; the rest locate nothing new.
 

@@ -279,3 +279,15 @@ states AS (
   FROM address_times t LEFT JOIN assigned_at a USING (ip_long, b))
 SELECT release_ts, ip_long, iata_before, iata AS iata_after FROM states
 WHERE k > 1 AND iata_before IS DISTINCT FROM iata""")
+
+WINDOWED_AIRPORT_DEMAND = _query("""
+SELECT window_start, iata, count(DISTINCT request_id) AS n_requests FROM (
+  SELECT a.request_id, a.iata, time_bucket(INTERVAL 1 HOUR, a.event_ts) AS window_start
+  FROM assigned a
+  WHERE a.iata IS NOT NULL
+    AND a.received_ts <= time_bucket(INTERVAL 1 HOUR, a.event_ts) + INTERVAL 7 HOUR)
+GROUP BY window_start, iata""")
+
+DEDUPE_REDELIVERED_REQUESTS = """
+SELECT DISTINCT request_id, event_ts, received_ts, line FROM request_lines
+"""
