@@ -269,3 +269,41 @@ def export_lines(dim: DataFrame) -> DataFrame:
         plain_decimal(F.col("lat")), F.lit(","), plain_decimal(F.col("lon")),
     )
     return dim.select("network", "prefix_len", line.alias("line"))
+
+
+def impute_positions(addresses: DataFrame, dim: DataFrame) -> DataFrame:
+    """A position for each distinct address lying in no block.
+
+    The prediction is the position of the nearest located range in address
+    space, before or after the address (the closer one; the one before on a
+    tie).  gap is the number of addresses between them.
+    """
+    from .ordered import fill_from_sources
+
+    ranges = flatten_ranges(dim)
+    located = longest_prefix_match(addresses, dim, block_cols=()).select("ip_long")
+    lost = addresses.select("ip_long").distinct().join(located, "ip_long", "left_anti")
+    events = lost.select(
+        F.col("ip_long").alias("pos"), F.lit(False).alias("_is_range"),
+        F.lit(None).cast("bigint").alias("first_address"), F.lit(None).cast("bigint").alias("last_address"),
+        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
+    ).unionByName(ranges.select(
+        F.col("first_address").alias("pos"), F.lit(True).alias("_is_range"),
+        "first_address", "last_address", "lat", "lon",
+    ))
+    bucket = F.shiftright(F.col("pos"), 16)
+    info = F.struct("first_address", "last_address", "lat", "lon")
+    events = fill_from_sources(events, "pos", bucket, F.col("_is_range"), info, "_before", "prev")
+    events = fill_from_sources(events, "pos", bucket, F.col("_is_range"), info, "_after", "next")
+    lost_rows = events.where(~F.col("_is_range"))
+    gap_before = F.col("pos") - F.col("_before.last_address")
+    gap_after = F.col("_after.first_address") - F.col("pos")
+    use_before = F.col("_after").isNull() | (F.col("_before").isNotNull() & (gap_before <= gap_after))
+    chosen = F.when(use_before, F.col("_before")).otherwise(F.col("_after"))
+    return lost_rows.select(
+        F.col("pos").alias("ip_long"),
+        chosen["lat"].alias("lat"),
+        chosen["lon"].alias("lon"),
+        F.when(use_before, F.lit("before")).otherwise(F.lit("after")).alias("side"),
+        F.when(use_before, gap_before).otherwise(gap_after).alias("gap"),
+    )

@@ -341,3 +341,11 @@ def impossible_travel(spark: SparkSession, base_dir: str, min_km: float = 100.0,
     return pairs.where(
         (F.col("distance_km") >= min_km) & (F.col("distance_km") > max_speed_kmh * F.col("hours"))
     )
+
+
+def impute_unlocated_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A predicted position for each valid address in no block, from its address neighbours."""
+    from ..operators.blocks import impute_positions
+
+    run = AssignmentRun(spark, base_dir)
+    return impute_positions(run.valid.select("ip_long"), run.network_dim)

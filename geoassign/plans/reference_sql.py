@@ -291,3 +291,6 @@ GROUP BY window_start, iata""")
 DEDUPE_REDELIVERED_REQUESTS = """
 SELECT DISTINCT request_id, event_ts, received_ts, line FROM request_lines
 """
+
+BLOCK_DIMENSION_UPSERT = _query(
+    "SELECT network, prefix_len, lat, lon, last_release_ts FROM network_dim")
