@@ -5,9 +5,9 @@ leading and inner empty fields stay.  Quotes and white space are ordinary
 characters.  A line without a comma is its own single field, even when empty,
 and a line made only of commas has no field at all.
 
-The parsers do not build arrays: a line with trailing delimiters stripped has
-exactly ``n`` fields when it holds ``n - 1`` delimiters, and its fields are
-then regex captures.  Both stay inside generated code.
+The parsers do not build arrays or run regexes to cut lines: a line with
+trailing delimiters stripped has exactly ``n`` fields when it holds ``n - 1``
+delimiters, and its fields are then cut out with ``substring_index``.
 """
 
 from pyspark.sql import Column
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def strip_trailing(text: Column, delimiter: str) -> Column:
-    return F.regexp_replace(text, "\\" + delimiter + r"+\z", "")
+    return F.rtrim(text, F.lit(delimiter))
 
 
 def part_count(text: Column, delimiter: str) -> Column:
@@ -26,17 +26,13 @@ def part_count(text: Column, delimiter: str) -> Column:
     return F.when(text.isNull() | only_delims, F.lit(0)).otherwise(n_delims + 1)
 
 
-def part_pattern(n: int, delimiter: str) -> str:
-    """Regex capturing the ``n`` parts of a stripped text with ``n`` parts."""
-    other = "[^" + "\\" + delimiter + "]*"
-    return r"\A" + ("\\" + delimiter).join(["(" + other + ")"] * n) + r"\z"
-
-
 def parts(text: Column, n: int, delimiter: str = ",") -> list:
     """The ``n`` parts of ``text``, meaningful only where ``part_count == n``."""
     stripped = strip_trailing(text, delimiter)
-    pattern = part_pattern(n, delimiter)
-    return [F.regexp_extract(stripped, pattern, i + 1) for i in range(n)]
+    out = [F.substring_index(stripped, delimiter, 1)]
+    for i in range(1, n):
+        out.append(F.substring_index(F.substring_index(stripped, delimiter, i + 1), delimiter, -1))
+    return out
 
 
 def split_fields(line: Column) -> Column:

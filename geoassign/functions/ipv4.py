@@ -21,18 +21,25 @@ _CIDR = r"\A(" + _ADDRESS + r")/([0-9]{1,2})\z"
 FULL_MASK = (1 << 32) - 1
 
 
-def _address_value(text: Column, pattern: str, first_group: int) -> Column:
+def _octets_value(text: Column) -> tuple:
+    """(value, all octets <= 255) of a text already known to be four digit groups."""
     octets = [
-        F.regexp_extract(text, pattern, first_group + i).try_cast("bigint") for i in range(4)
+        F.substring_index(F.substring_index(text, ".", i + 1), ".", -1).try_cast("bigint")
+        for i in range(4)
     ]
     value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     in_range = (octets[0] <= 255) & (octets[1] <= 255) & (octets[2] <= 255) & (octets[3] <= 255)
-    return F.when(text.rlike(pattern) & in_range, value)
+    return value, in_range
 
 
 def ipv4_to_long(text: Column) -> Column:
-    """Numeric value of a dotted IPv4 text, NULL when the text is invalid."""
-    return _address_value(text, _ADDRESS_ONLY, 1)
+    """Numeric value of a dotted IPv4 text, NULL when the text is invalid.
+
+    One anchored regex checks the shape (at most three significant digits per
+    group); the groups are then cut out with plain string functions.
+    """
+    value, in_range = _octets_value(text)
+    return F.when(text.rlike(_ADDRESS_ONLY) & in_range, value)
 
 
 def block_size(prefix_len: Column) -> Column:
@@ -63,10 +70,12 @@ def parse_cidr(text: Column) -> Column:
     are allowed and cleared in ``network``.
     """
     stripped = strip_trailing(text, "/")
-    address = _address_value(stripped, _CIDR, 2)
-    plen = F.regexp_extract(stripped, _CIDR, 6).try_cast("int")
+    address_text = F.substring_index(stripped, "/", 1)
+    value, in_range = _octets_value(address_text)
+    address = F.when(in_range, value)
+    plen = F.substring_index(stripped, "/", -1).try_cast("int")
     return F.when(
-        address.isNotNull() & plen.between(1, 32),
+        stripped.rlike(_CIDR) & in_range & plen.between(1, 32),
         F.struct(
             address.alias("address"),
             plen.alias("prefix_len"),
