@@ -29,6 +29,8 @@ from ..functions.geo import (
 
 # Radii of the search rounds before the final one, in km.
 SEARCH_ROUNDS_KM = (5.0, 25.0, 200.0, 1000.0)
+# Rounds for k-nearest ranking, which needs several airports per point.
+RANK_ROUNDS_KM = (50.0, 500.0)
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 
 
@@ -78,9 +80,9 @@ def radius_join(points: DataFrame, airports: DataFrame, radius_km: float = DEFAU
     )
 
 
-def _search_radii(radius_km: float) -> list:
+def _search_radii(radius_km: float, rounds=SEARCH_ROUNDS_KM) -> list:
     final = min(radius_km, HALF_CIRCUMFERENCE_KM + 1.0)
-    return [r for r in SEARCH_ROUNDS_KM if r < final] + [final]
+    return [r for r in rounds if r < final] + [final]
 
 
 def nearest_within(points: DataFrame, airports: DataFrame,
@@ -135,17 +137,31 @@ def rank_by_distance(points: DataFrame, airports: DataFrame,
                      radius_km: float = DEFAULT_RADIUS_KM, k: int = 10) -> DataFrame:
     """The ``k`` nearest airports within the radius of each distinct position.
 
-    Ranks are 1..k without gaps, ordered by distance then code.  The per-point
-    limit runs as a window group limit before the full sort.
+    Ranks are 1..k without gaps, ordered by distance then code.  Rounds of
+    growing radius settle a point as soon as one finds ``k`` airports within
+    its radius: the ``k`` nearest overall are then all among them.  Within a
+    round the per-point limit runs as a window group limit.
     """
-    pts = points.select("lat", "lon").distinct()
-    pairs = radius_join(pts, airports, radius_km)
+    pending = points.select("lat", "lon").distinct()
+    radii = _search_radii(radius_km, RANK_ROUNDS_KM)
     w = Window.partitionBy("lat", "lon").orderBy("distance_km", "iata")
-    return (
-        pairs.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("lat", "lon", "rank", "iata", "distance_km")
-    )
+    settled = []
+    for i, r in enumerate(radii):
+        pairs = radius_join(pending, airports, r)
+        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+            "lat", "lon", "rank", "iata", "distance_km"
+        )
+        if i == len(radii) - 1:
+            settled.append(top)
+            break
+        top = top.persist(StorageLevel.MEMORY_AND_DISK)
+        full = top.where(F.col("rank") == k).select("lat", "lon")
+        settled.append(top.join(full, ["lat", "lon"], "left_semi"))
+        pending = pending.join(full, ["lat", "lon"], "left_anti")
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def airport_counts_within(points: DataFrame, airports: DataFrame,

@@ -69,10 +69,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Checkpoint ``df`` into the shared checkpoint folder and continue from it.
 
-    Used for the dimensions, which several branches of a plan read: they are
-    computed once, and the lineage behind them is cut.
+    Used for the dimensions and other intermediate tables that several
+    branches of a plan read: they are computed once and the lineage behind
+    them is cut.
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
