@@ -294,3 +294,114 @@ SELECT DISTINCT request_id, event_ts, received_ts, line FROM request_lines
 
 BLOCK_DIMENSION_UPSERT = _query(
     "SELECT network, prefix_len, lat, lon, last_release_ts FROM network_dim")
+
+AIRPORT_CATCHMENT = _query("""
+SELECT iata, count(*) AS n_requests, count(DISTINCT uuid) AS n_uuids,
+       avg(distance_km) AS mean_distance_km, max(distance_km) AS max_distance_km
+FROM assigned WHERE iata IS NOT NULL GROUP BY iata""")
+
+DAILY_REQUESTS_PER_AIRPORT = _query("""
+SELECT CAST(event_ts AS DATE) AS day, iata, count(DISTINCT request_id) AS n_requests
+FROM assigned WHERE iata IS NOT NULL GROUP BY ALL""")
+
+DAILY_ACTIVE_USERS_PER_AIRPORT = _query("""
+SELECT CAST(event_ts AS DATE) AS day, iata, count(DISTINCT uuid) AS n_uuids
+FROM assigned WHERE iata IS NOT NULL GROUP BY ALL""")
+
+TOP_AIRPORTS_PER_DAY = _query("""
+SELECT day, rank, iata, n_requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, iata) AS rank FROM (
+    SELECT CAST(event_ts AS DATE) AS day, iata, count(DISTINCT request_id) AS n_requests
+    FROM assigned WHERE iata IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10""")
+
+USER_AIRPORT_PROFILE = _query("""
+SELECT uuid, sum(n) AS n_requests, count(*) AS n_airports, arg_min(iata, (-n, iata)) AS top_iata
+FROM (SELECT uuid, iata, count(DISTINCT request_id) AS n FROM assigned
+      WHERE iata IS NOT NULL GROUP BY ALL)
+GROUP BY uuid""")
+
+DISTANCE_HISTOGRAM = _query("""
+SELECT band, count(*) AS n_requests FROM (
+  SELECT CASE WHEN iata IS NULL THEN 'none' WHEN distance_km < 50 THEN '0-50'
+              WHEN distance_km < 200 THEN '50-200' WHEN distance_km < 500 THEN '200-500'
+              WHEN distance_km < 1000 THEN '500-1000' WHEN distance_km < 2000 THEN '1000-2000'
+              ELSE '2000-5000' END AS band FROM assigned)
+GROUP BY band""")
+
+HOURLY_UNLOCATED_RATE = _query("""
+SELECT date_trunc('hour', v.event_ts) AS hour, count(*) AS n_valid,
+       count(*) FILTER (WHERE b.ip_long IS NULL) AS n_unlocated,
+       count(*) FILTER (WHERE b.ip_long IS NULL) / count(*) AS unlocated_share
+FROM valid_requests v LEFT JOIN address_block b USING (ip_long) GROUP BY ALL""")
+
+REQUESTS_PER_BLOCK = _query("""
+SELECT network, prefix_len, count(*) AS n_requests, count(DISTINCT uuid) AS n_uuids
+FROM geolocated GROUP BY ALL""")
+
+SHARED_ADDRESSES = _query("""
+SELECT ip_long, count(DISTINCT uuid) AS n_uuids, count(*) AS n_requests
+FROM valid_requests GROUP BY ip_long HAVING count(DISTINCT uuid) >= 20""")
+
+UUID_ADDRESS_HISTORY = _query("""
+SELECT uuid, ip_long, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+       count(DISTINCT request_id) AS n_requests
+FROM valid_requests GROUP BY ALL""")
+
+REDELIVERY_REPORT = """
+SELECT request_id, count(*) AS n_copies FROM request_lines GROUP BY request_id HAVING count(*) >= 2
+"""
+
+REQUEST_LATENESS_PROFILE = """
+SELECT CAST(received_ts AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(event_ts) > 600000000) AS n_late,
+       count(*) FILTER (WHERE received_ts < event_ts) AS n_early,
+       max((epoch_us(received_ts) - epoch_us(event_ts)) / 1e6) AS max_lateness_s
+FROM request_lines GROUP BY ALL
+"""
+
+BLOCK_POSITION_CONFLICTS = _query("""
+SELECT release_ts, network, prefix_len, count(*) AS n_lines,
+       count(DISTINCT (lat, lon)) AS n_positions
+FROM valid_blocks GROUP BY ALL HAVING count(DISTINCT (lat, lon)) >= 2""")
+
+AIRPORT_CODE_CONFLICTS = _query("""
+SELECT release_ts, iata, count(*) AS n_lines, count(DISTINCT (lat, lon)) AS n_positions
+FROM valid_airports GROUP BY ALL HAVING count(DISTINCT (lat, lon)) >= 2""")
+
+BLOCK_SNAPSHOT_AS_OF = _query("""
+SELECT network, prefix_len, lat, lon, release_ts AS last_release_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY network, prefix_len
+                               ORDER BY release_ts DESC, lat DESC, lon DESC) AS rn
+  FROM valid_blocks WHERE release_ts <= TIMESTAMPTZ '2026-08-15 00:00:00+00') WHERE rn = 1""")
+
+AIRPORT_DENSITY_PER_POINT = _query("""
+SELECT lat, lon, count(*) FILTER (WHERE distance_km <= 5000) AS n_airports
+FROM point_airports GROUP BY lat, lon""")
+
+NEAREST_AIRPORT_ANY_DISTANCE = _query("""
+SELECT lat, lon, arg_min(iata, (distance_km, iata)) AS iata, min(distance_km) AS distance_km
+FROM point_airports GROUP BY lat, lon""")
+
+RANK_AIRPORTS_BY_DISTANCE = _query("""
+SELECT lat, lon, rank, iata, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY distance_km, iata) AS rank
+  FROM point_airports WHERE distance_km <= 5000) WHERE rank <= 10""")
+
+BLOCK_AIRPORT_MAP = _query("""
+SELECT n.network, n.prefix_len, p.iata, p.distance_km
+FROM network_dim n LEFT JOIN point_nearest p USING (lat, lon)""")
+
+ENCODE_IPV4 = _query(f"""
+SELECT DISTINCT f[2] AS ip, {_ipv4('f[2]')} AS ip_long,
+       CASE WHEN {_ipv4('f[2]')} IS NOT NULL THEN lpad(bin({_ipv4('f[2]')}), 32, '0') END AS ip_bits
+FROM request_fields WHERE len(f) = 2""")
+
+VALIDATE_IATA = _query("""
+SELECT DISTINCT f[1] AS raw,
+       CASE WHEN regexp_full_match(f[1], '[\\x00-\\x20]*[A-Z]{3}[\\x00-\\x20]*')
+            THEN regexp_extract(f[1], '[A-Z]{3}') END AS iata
+FROM airport_fields WHERE len(f) = 3""")
+
+USER_FEED_LOAD = _query("""
+SELECT request_id, event_ts, received_ts, uuid, ip, ip_long FROM valid_requests""")

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from geoassign.plans import assignment_reports as ar
+from geoassign.plans import dimension_reports as dr
 from geoassign.plans import feed_reports as fr
 from geoassign.plans import history_reports as hr
 from geoassign.plans import jobs
@@ -28,6 +29,28 @@ CASES = {
     "assign_airports_as_of_event": (hr.assign_airports_as_of_event, sql.ASSIGN_AIRPORTS_AS_OF_EVENT),
     "assignment_drift": (hr.assignment_drift, sql.ASSIGNMENT_DRIFT),
     "release_reassignments": (hr.release_reassignments, sql.RELEASE_REASSIGNMENTS),
+    "airport_catchment": (ar.airport_catchment, sql.AIRPORT_CATCHMENT),
+    "daily_requests_per_airport": (ar.daily_requests_per_airport, sql.DAILY_REQUESTS_PER_AIRPORT),
+    "daily_active_users_per_airport": (ar.daily_active_users_per_airport, sql.DAILY_ACTIVE_USERS_PER_AIRPORT),
+    "top_airports_per_day": (ar.top_airports_per_day, sql.TOP_AIRPORTS_PER_DAY),
+    "user_airport_profile": (ar.user_airport_profile, sql.USER_AIRPORT_PROFILE),
+    "distance_histogram": (ar.distance_histogram, sql.DISTANCE_HISTOGRAM),
+    "hourly_unlocated_rate": (ar.hourly_unlocated_rate, sql.HOURLY_UNLOCATED_RATE),
+    "requests_per_block": (ar.requests_per_block, sql.REQUESTS_PER_BLOCK),
+    "shared_addresses": (fr.shared_addresses, sql.SHARED_ADDRESSES),
+    "uuid_address_history": (fr.uuid_address_history, sql.UUID_ADDRESS_HISTORY),
+    "redelivery_report": (fr.redelivery_report, sql.REDELIVERY_REPORT),
+    "request_lateness_profile": (fr.request_lateness_profile, sql.REQUEST_LATENESS_PROFILE),
+    "block_position_conflicts": (dr.block_position_conflicts, sql.BLOCK_POSITION_CONFLICTS),
+    "airport_code_conflicts": (dr.airport_code_conflicts, sql.AIRPORT_CODE_CONFLICTS),
+    "block_snapshot_as_of": (dr.block_snapshot_as_of, sql.BLOCK_SNAPSHOT_AS_OF),
+    "airport_density_per_point": (sr.airport_density_per_point, sql.AIRPORT_DENSITY_PER_POINT),
+    "nearest_airport_any_distance": (sr.nearest_airport_any_distance, sql.NEAREST_AIRPORT_ANY_DISTANCE),
+    "rank_airports_by_distance": (sr.rank_airports_by_distance, sql.RANK_AIRPORTS_BY_DISTANCE),
+    "block_airport_map": (sr.block_airport_map, sql.BLOCK_AIRPORT_MAP),
+    "encode_ipv4": (fr.encode_ipv4, sql.ENCODE_IPV4),
+    "validate_iata": (fr.validate_iata, sql.VALIDATE_IATA),
+    "user_feed_load": (jobs.user_feed_load, sql.USER_FEED_LOAD),
 }
 
 
