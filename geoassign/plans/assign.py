@@ -71,17 +71,18 @@ def geolocate(valid_requests: DataFrame, network_dim: DataFrame) -> DataFrame:
 
 
 def assign(valid_requests: DataFrame, network_dim: DataFrame, airport_dim: DataFrame,
-           radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+           radius_km: float = DEFAULT_RADIUS_KM, how: str = "inner") -> DataFrame:
     """Located request rows with their block and nearest airport within the radius.
 
     Keeps the request columns and adds network, prefix_len, lat, lon, iata
-    (NULL when no airport is in range) and distance_km.
+    (NULL when no airport is in range) and distance_km.  With ``how='left'``
+    unlocated rows stay, with a NULL network.
     """
     mapped = block_airport_map(network_dim, airport_dim, radius_km).withColumn(
         "_icode", iata_rank_code(F.col("iata"))
     )
     located = locate(
-        valid_requests, mapped, block_cols=("lat", "lon", "_icode", "distance_km")
+        valid_requests, mapped, block_cols=("lat", "lon", "_icode", "distance_km"), how=how
     )
     return located.withColumn("iata", iata_from_rank_code(F.col("_icode"))).drop("_icode")
 

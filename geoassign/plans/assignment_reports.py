@@ -89,14 +89,15 @@ def feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected = run.feeds.requests.where(F.col("reject_reason").isNotNull()).select(
         F.lit("request").alias("feed"), F.col("reject_reason").alias("outcome")
     )
-    flagged = _located_flags(run).where(F.col("_located").isNull()).select(
-        F.lit("request").alias("feed"), F.lit("unlocated").alias("outcome")
-    )
-    assigned = run.assigned().select(
+    # One pass over the valid rows: unlocated rows keep a NULL network.
+    valid = assign(run.valid, run.network_dim, run.airport_dim, run.radius_km, how="left").select(
         F.lit("request").alias("feed"),
-        F.when(F.col("iata").isNull(), F.lit("no_airport")).otherwise(F.lit("assigned")).alias("outcome"),
+        F.when(F.col("network").isNull(), F.lit("unlocated"))
+        .when(F.col("iata").isNull(), F.lit("no_airport"))
+        .otherwise(F.lit("assigned"))
+        .alias("outcome"),
     )
-    everything = blocks.unionByName(airports).unionByName(rejected).unionByName(flagged).unionByName(assigned)
+    everything = blocks.unionByName(airports).unionByName(rejected).unionByName(valid)
     return everything.groupBy("feed", "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
