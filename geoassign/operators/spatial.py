@@ -28,7 +28,7 @@ from ..functions.geo import (
 )
 
 # Radii of the search rounds before the final one, in km.
-SEARCH_ROUNDS_KM = (5.0, 25.0, 200.0, 1000.0)
+SEARCH_ROUNDS_KM = (10.0, 300.0)
 # Rounds for k-nearest ranking, which needs several airports per point.
 RANK_ROUNDS_KM = (50.0, 500.0)
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
