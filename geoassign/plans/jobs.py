@@ -15,7 +15,7 @@ from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.parse import parse_airport_lines, parse_block_lines, parse_request_lines
 from ..operators.prefix import unlocated
 from ..session import new_folder
-from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, read_table, table_path, text_feed_as_table
+from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, spread, table_path, text_feed_as_table
 from ..sources.sinks import OutputExistsError, path_exists, write_assignments, write_table
 from .assign import assign
 
@@ -29,7 +29,7 @@ FEED_COLUMNS = {
 def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A feed as a table: Parquet as is, any other path as text lines."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     id_col, time_col = FEED_COLUMNS[feed]
     df = text_feed_as_table(spark, path, id_col, time_col)
     if feed == REQUESTS:
@@ -46,6 +46,7 @@ def _quarantine(parsed: DataFrame, id_col: str, feed: str) -> DataFrame:
 @dataclass
 class AssignmentOutputs:
     assignments: str
+    assignment_table: str
     rejects: str
     unlocated: str
     network_dimension: str
@@ -58,8 +59,10 @@ def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str,
 
     Writes, under the new folder ``out_dir``: ``assignments`` (headerless text
     'uuid,iata', or 'uuid,' when no airport is within ``radius_km``),
-    ``rejects`` (feed, line id, line, reason), ``unlocated`` (valid requests
-    in no block) and both dimensions.  Refuses an existing ``out_dir``.
+    ``assignment_table`` (request_id, uuid, iata), ``rejects`` (feed, line
+    id, line, reason), ``unlocated`` (valid requests in no block) and both
+    dimensions.  The assignment is computed once, written as a table, and the
+    text is written from that table.  Refuses an existing ``out_dir``.
     """
     blocks = parse_block_lines(read_feed(spark, block_path, BLOCKS))
     airports = parse_airport_lines(read_feed(spark, airport_path, AIRPORTS))
@@ -70,6 +73,7 @@ def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str,
     out = out_dir.rstrip("/")
     paths = AssignmentOutputs(
         assignments=f"{out}/assignments",
+        assignment_table=f"{out}/assignment_table",
         rejects=f"{out}/rejects",
         unlocated=f"{out}/unlocated",
         network_dimension=f"{out}/network_dimension",
@@ -89,7 +93,9 @@ def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str,
     write_table(
         unlocated(valid, network_dim).select("request_id", "uuid", "ip", "ip_long"), paths.unlocated
     )
-    write_assignments(assign(valid, network_dim, airport_dim, radius_km), paths.assignments)
+    assigned = assign(valid, network_dim, airport_dim, radius_km).select("request_id", "uuid", "iata")
+    write_table(assigned, paths.assignment_table)
+    write_assignments(spark.read.parquet(paths.assignment_table), paths.assignments)
     return paths
 
 
@@ -138,8 +144,12 @@ def user_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_user_feed(spark, table_path(base_dir, REQUESTS), new_folder(spark, "user-load"))
 
 
-def assignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole assignment job into a new folder and return its written text lines."""
+def assign_nearest_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole assignment job on the feed tables into a new folder.
+
+    Returns the written assignment table (request_id, uuid, iata); the text
+    output, rejects, unlocated requests and dimensions sit beside it.
+    """
     out = new_folder(spark, "assignment")
     paths = run_assignment_job(
         spark,
@@ -148,4 +158,4 @@ def assignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
         table_path(base_dir, REQUESTS),
         out,
     )
-    return spark.read.text(paths.assignments).withColumnRenamed("value", "line")
+    return spark.read.parquet(paths.assignment_table)
