@@ -4,7 +4,6 @@
 the lazy per-request plans that the reports share.
 """
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -315,7 +314,6 @@ def impossible_travel(spark: SparkSession, base_dir: str, min_km: float = 100.0,
     ordering runs per (uuid, time bucket); the first request of a bucket takes
     its predecessor from a table with one row per (uuid, bucket).
     """
-    from ..operators.ordered import with_next
 
     run = AssignmentRun(spark, base_dir)
     rows = run.geolocated().dropDuplicates(["request_id"]).select(

@@ -7,7 +7,7 @@ and returns a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.fields import part_count, parts, split_fields
+from ..functions.fields import part_count, parts
 from ..functions.ipv4 import bits32, ipv4_to_long, last_address, parse_cidr
 from ..functions.time import utc_date
 from ..functions.values import fold_user_id, iata_code, latitude, longitude

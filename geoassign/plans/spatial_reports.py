@@ -1,7 +1,6 @@
 """Spatial queries between block positions and the airport dimension."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import DEFAULT_RADIUS_KM
 from ..operators.spatial import (

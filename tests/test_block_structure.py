@@ -1,6 +1,5 @@
 """Parents, coverage, flattened ranges, compaction and export checked by brute force."""
 
-import bisect
 import os
 
 import pytest
