@@ -1,7 +1,8 @@
 """Session settings the jobs are designed for, and the shared work folder."""
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,31 +42,27 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8,
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+    """Folder for checkpoints and job outputs, shared by the driver and all executors.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run or a test) is a fresh folder made and registered.
+    It is the session's ``spark.checkpoint.dir``, or else the checkpoint folder
+    set on its context.  Only a session that runs in one local process may name
+    none; it gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="geoassign-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that the driver and all executors share"
+        )
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="geoassign-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path under the work root that does not exist yet."""
-    root = work_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=name + "-", dir=base) + "/out"
-    import uuid
-
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A path under the work root that does not exist yet; writers create it."""
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df):
