@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ..session import new_folder
-from . import bpe, packing, simhash, token_files
+from . import bpe, packing, personal_data, quality_rules, simhash, token_files
 from .tokens import read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -31,6 +31,25 @@ def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
     return read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts, all spans, and a digest of the base spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base_spans"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, and whether the weighed votes of the quality rules keep it."""
+    return quality_rules.judge_quality(_table(spark, folder, "documents"), ["doc_id"])
+
+
 def packed_documents(spark: SparkSession, folder: str,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
