@@ -11,29 +11,29 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ..session import new_folder
-from . import bpe, packing, personal_data, quality_rules, simhash, token_files
+from . import bpe, packing, personal_data, quality_rules, simhash, token_files, toxicity
 from .tokens import read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
+def tokenizer_text(name: str, tokenizer_dir: str | None = None) -> str:
     return read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data: counts, all spans, and a digest of the base spans."""
-    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
 
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -47,22 +47,40 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document, and whether the weighed votes of the quality rules keep it."""
-    return quality_rules.judge_quality(_table(spark, folder, "documents"), ["doc_id"])
+    return quality_rules.judge_quality(read_table(spark, folder, "documents"), ["doc_id"])
+
+
+def _held_out() -> Column:
+    """Rows whose labels are only used to measure the classifier: about a fifth."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier, learned from the labels that aren't held out."""
+    return toxicity.fit_toxicity(docs, labels.where(~_held_out()))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, and the verdict at one half."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    return model.score(docs).select("doc_id", _held_out().alias("held_out"), "score",
+                                    (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def packed_documents(spark: SparkSession, folder: str,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"),
-                                  _tokenizer(WORD_TOKENIZER, tokenizer_dir), end_id=1)
+    return packing.pack_documents(read_table(spark, folder, "documents"),
+                                  tokenizer_text(WORD_TOKENIZER, tokenizer_dir), end_id=1)
 
 
 def token_file_index(spark: SparkSession, folder: str,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files and read back each one's place, length and checksum."""
     path = new_folder(spark, "token-files")
-    token_files.write_token_files(_table(spark, folder, "documents"),
-                                  _tokenizer(BYTE_TOKENIZER, tokenizer_dir), 2, path)
+    token_files.write_token_files(read_table(spark, folder, "documents"),
+                                  tokenizer_text(BYTE_TOKENIZER, tokenizer_dir), 2, path)
 
     def checksums(ids, cuts):
         return [pa.array([zlib.crc32(ids[a:b].astype("<u4").tobytes())
@@ -74,8 +92,8 @@ def token_file_index(spark: SparkSession, folder: str,
 def bpe_round_trip(spark: SparkSession, folder: str,
                    tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    definition = _tokenizer(BYTE_TOKENIZER, tokenizer_dir)
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    definition = tokenizer_text(BYTE_TOKENIZER, tokenizer_dir)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     encoded = bpe.encode_texts(docs, definition).drop("text")
     return bpe.decode_ids(encoded, definition).select(
         "doc_id",
@@ -88,7 +106,7 @@ def bpe_round_trip(spark: SparkSession, folder: str,
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its near-duplicate group."""
-    groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
