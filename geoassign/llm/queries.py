@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ..session import new_folder
-from . import bpe, packing, personal_data, quality_rules, simhash, token_files, toxicity
+from . import (bpe, packing, personal_data, quality_rules, simhash, token_files, toxicity,
+               url_filter, vector_search, web_archive)
 from .tokens import read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -111,3 +119,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by the language models."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and read back each one's record and payload digest."""
+    path = new_folder(spark, "web-archive")
+    files = web_archive.write_archives(read_table(spark, folder, "pages"), path)
+    pages = web_archive.read_archives(files, path)
+    return pages.select(
+        "page_id", "payload_bytes", F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest integer inner products."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), None)
+        .otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("embedding"))
+    found = vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.withColumn("score", F.col("score").cast("long"))
