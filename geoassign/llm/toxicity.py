@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 LABELLED_ROWS = 20_000     # at most so many labelled texts are learned from
-LEARNED_WORDS = 100        # and so many voters taken from them
+LEARNED_WORDS = 400        # and so many voters taken from them
 LEAST_CONTEXTS = 5         # different words before a learned word in toxic texts
 LEAST_SHARE = 0.7          # of a learned word's contexts that are in toxic texts
+LEAST_CORRELATION = 0.3    # weaker ones between voters count as chance
 
 # Insults that vote from the start.
 INSULTS = ("bastard", "clown", "disgusting", "dumbass", "filth", "idiot", "imbecile", "loser",
@@ -64,10 +65,11 @@ def learned_words(labelled: DataFrame) -> list[str]:
 def posterior_labels(fires: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Probability that each row is toxic, from what fires on it and its given label.
 
-    Expectation maximisation over a two-class model.  A voter's say is divided
-    by one plus its correlations with the others within the classes.
+    Expectation maximisation over a two-class model.  A silent voter abstains;
+    that none fires is a vote of its own.  A voter's say is divided by one plus
+    its clear correlations with the others within the classes.
     """
-    votes = np.column_stack([fires, labels]).astype(float)
+    votes = np.column_stack([fires, ~fires.any(axis=1), labels, 1 - labels]).astype(float)
     chance = 0.05 + 0.9 * labels
     for _ in range(rounds):
         rates = [(weight @ votes + 0.1) / (weight.sum() + 1) for weight in (1 - chance, chance)]
@@ -76,15 +78,15 @@ def posterior_labels(fires: np.ndarray, labels: np.ndarray, rounds: int = 30) ->
         scale = np.sqrt((rest ** 2).mean(axis=0)) + 1e-6
         linked = np.maximum((rest.T @ rest) / len(rest) / np.outer(scale, scale), 0)
         np.fill_diagonal(linked, 0)
+        linked[linked < LEAST_CORRELATION] = 0
         say = 1 / (1 + linked.sum(axis=1))
         share = min(max(chance.mean(), 0.01), 0.99)
-        odds = np.log(share / (1 - share)) + votes @ (say * np.log(toxic / clean)) \
-            + (1 - votes) @ (say * np.log((1 - toxic) / (1 - clean)))
+        odds = np.log(share / (1 - share)) + votes @ (say * np.log(toxic / clean))
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
 
-def fit_linear(features: np.ndarray, chance: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def fit_linear(features: np.ndarray, chance: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression on soft labels, the constant last (Newton's method)."""
     x = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(x.shape[1])
