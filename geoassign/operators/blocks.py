@@ -143,10 +143,11 @@ def _cidr_cover(first: F.Column, last: F.Column) -> F.Column:
     def step(state, _):
         pos = state["pos"]
         remaining = last - pos + 1
-        low_bit = F.when(pos == 0, F.lit(1 << 32)).otherwise(pos.bitwiseAND(-pos))
-        fit = F.pow(F.lit(2.0), F.floor(F.log2(remaining.cast("double")))).cast("bigint")
-        size = F.least(low_bit, fit)
-        plen = (F.lit(32) - F.log2(size.cast("double"))).cast("int")
+        # The binary digits give exact powers of two; no block is larger than a /1.
+        low_bits = F.when(pos == 0, 32).otherwise(F.length(F.bin(pos.bitwiseAND(-pos))))
+        bits = F.least(low_bits, F.length(F.bin(remaining)), F.lit(32))
+        size = F.element_at(F.array(*[F.lit(1 << n) for n in range(32)]), F.greatest(bits, F.lit(1)))
+        plen = F.lit(33) - bits
         block = F.struct(pos.alias("network"), plen.alias("prefix_len"))
         active = pos <= last
         return F.struct(

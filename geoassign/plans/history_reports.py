@@ -40,7 +40,9 @@ def assign_airports_as_of_event(spark: SparkSession, base_dir: str,
     valid = h.feeds.valid_requests().select(
         "request_id", "uuid", "ip_long",
         release_in_effect(release_times(h.feeds.blocks), F.col("event_ts")).alias("at"),
-        release_in_effect(release_times(h.feeds.airports), F.col("event_ts")).alias("aat"),
+        # Before the first airport release no airport is valid, and none is assigned.
+        F.coalesce(release_in_effect(release_times(h.feeds.airports), F.col("event_ts")),
+                   F.timestamp_micros(F.lit(0))).alias("aat"),
     )
     assigned = assign_at(valid.where(F.col("at").isNotNull()), h.blocks, h.airports,
                          airport_at="aat", radius_km=radius_km)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY
 from ..operators.parse import parse_request_lines
-from ..session import new_folder
+from ..session import folder_exists, new_folder
 from ..sources.feeds import REQUESTS, read_feeds, table_path
 from ..streaming.jobs import assign_rows, assignment_lookup
 from .assign import ParsedFeeds
@@ -22,10 +22,8 @@ EPOCH = dt.date(1970, 1, 1)
 
 
 def _runs(spark: SparkSession, state_dir: str):
-    try:
-        return spark.read.parquet(f"{state_dir}/runs")
-    except Exception:
-        return None
+    path = f"{state_dir}/runs"
+    return spark.read.parquet(path) if folder_exists(spark, path) else None
 
 
 def high_water_mark(spark: SparkSession, state_dir: str):
@@ -39,7 +37,8 @@ def high_water_mark(spark: SparkSession, state_dir: str):
 def pending_days(spark: SparkSession, requests: DataFrame, state_dir: str) -> list:
     """UTC days with rows received after the high-water mark, oldest first."""
     hwm = high_water_mark(spark, state_dir)
-    pending = requests if hwm is None else requests.where(F.unix_micros("received_ts") > hwm)
+    pending = requests if hwm is None else requests.where(
+        F.col("received_ts") > F.timestamp_micros(F.lit(hwm)))
     days = pending.select(F.floor(F.unix_micros("received_ts") / MICROS_PER_DAY).alias("d")).distinct()
     return sorted(EPOCH + dt.timedelta(days=int(r.d)) for r in days.collect())
 
@@ -48,17 +47,19 @@ def run_day(spark: SparkSession, requests: DataFrame, lookup: DataFrame, out_dir
             state_dir: str, day: dt.date) -> dt.date:
     """Assign the rows received on ``day`` and replace that day's output.
 
-    The high-water mark recorded is the end of ``day``: every row received up
-    to then has been handled.
+    The high-water mark recorded is the latest arrival among these rows.  Rows
+    that arrive later on the same day make it pending again, and it is replaced whole.
     """
     start = (day - EPOCH).days * MICROS_PER_DAY
     rows = requests.where(
-        (F.unix_micros("received_ts") >= start) & (F.unix_micros("received_ts") < start + MICROS_PER_DAY)
+        (F.col("received_ts") >= F.timestamp_micros(F.lit(start)))
+        & (F.col("received_ts") < F.timestamp_micros(F.lit(start + MICROS_PER_DAY)))
     )
+    latest = rows.agg(F.coalesce(F.max(F.unix_micros("received_ts")), F.lit(start))).first()[0]
     valid = parse_request_lines(rows).where(F.col("reject_reason").isNull())
     out = assign_rows(valid, lookup).select("request_id", "uuid", "iata")
     out.write.mode("overwrite").parquet(f"{out_dir}/received_day={day.isoformat()}")
-    mark = spark.createDataFrame([(start + MICROS_PER_DAY - 1, day.isoformat())], "hwm_micros long, day string")
+    mark = spark.createDataFrame([(latest, day.isoformat())], "hwm_micros long, day string")
     mark.write.mode("overwrite").parquet(f"{state_dir}/runs/day={day.isoformat()}")
     return day
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dimensions import AIRPORT_KEY, BLOCK_KEY
 from ..operators.parse import parse_airport_lines, parse_block_lines
-from ..session import new_folder
+from ..session import folder_exists, new_folder
 from ..sources.feeds import AIRPORTS, BLOCKS, read_table
 
 
@@ -24,10 +24,8 @@ class KeyedTable:
         self.key = list(key)
 
     def _log(self):
-        try:
-            return self.spark.read.parquet(f"{self.root}/applied")
-        except Exception:
-            return None
+        path = f"{self.root}/applied"
+        return self.spark.read.parquet(path) if folder_exists(self.spark, path) else None
 
     def applied_releases(self) -> set:
         log = self._log()

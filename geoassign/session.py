@@ -65,6 +65,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists in its store; a store that can't be read is an error."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared checkpoint folder and continue from it.
 

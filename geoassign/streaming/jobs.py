@@ -92,12 +92,12 @@ def windowed_demand(requests: DataFrame, lookup: DataFrame, window_hours: int =
 
     A row counts for its window only if it arrived at most ``allowance_hours``
     after the window's end.  With input in arrival order, the event-time
-    watermark (allowance plus 10 minutes for clock skew) closes a window only
+    watermark (window width, allowance and 10 minutes for clock skew) closes a window only
     after every row that may count for it has arrived, so each window is
     emitted once and final.  The watermark is taken on the raw rows, so any
     arriving row, even a rejected one, moves event time forward.
     """
-    delay = f"{int(allowance_hours * 60) + 10} minutes"
+    delay = f"{int((window_hours + allowance_hours) * 60) + 10} minutes"
     requests = requests.withWatermark("event_ts", delay)
     parsed = parse_request_lines(requests).where(F.col("reject_reason").isNull())
     assigned = assign_rows(parsed, lookup).where(F.col("iata").isNotNull())

@@ -113,3 +113,15 @@ def test_export_round_trip(spark, dim):
     assert reloaded.exceptAll(original).count() == 0 and original.exceptAll(reloaded).count() == 0
     text = [r.line for r in B.export_lines(dim).collect()]
     assert not any("E" in t or " " in t for t in text)
+
+
+def test_aligned_ranges_stay_one_block(spark):
+    from geoassign.operators.blocks import _cidr_cover
+
+    rows = [(n, 1 << (32 - n), 2 * (1 << (32 - n)) - 1) for n in range(1, 33)]
+    rows.append((0, 0, (1 << 32) - 1))
+    table = spark.createDataFrame(rows, "n int, first long, last long")
+    found = {r.n: [tuple(b) for b in r.c] for r in table.select(
+        "n", _cidr_cover(F.col("first"), F.col("last")).alias("c")).collect()}
+    assert found.pop(0) == [(0, 1), (1 << 31, 1)]
+    assert found == {n: [(1 << (32 - n), n)] for n in range(1, 33)}

@@ -1,5 +1,6 @@
 """Upserts, daily runs and imputation checked against rebuilt or brute-force results."""
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -14,6 +15,7 @@ from geoassign.plans.assign import ParsedFeeds
 from geoassign.plans.assignment_reports import assign_nearest_airports, impossible_travel, AssignmentRun
 from geoassign.plans.incremental import pending_days, read_output, run_day
 from geoassign.plans.upsert import KeyedTable, apply_releases
+from geoassign.session import new_folder
 from geoassign.sources.feeds import read_feeds, read_table
 from geoassign.streaming.jobs import assignment_lookup
 
@@ -109,3 +111,17 @@ def test_impossible_travel_matches_brute_force(spark, data_dir):
                 expected.add((cur.request_id, prev.request_id))
     got = {(r.request_id, r.prev_request_id) for r in impossible_travel(spark, folder).collect()}
     assert got == expected
+
+
+def test_rows_that_arrive_after_a_run_make_their_day_pending_again(spark, folder):
+    # Requests are made up for the test.
+    morning = [(1, "2026-07-01 09:00:00", "u,1.2.3.4")]
+    evening = morning + [(2, "2026-07-01 18:00:00", "u,1.2.3.4")]
+    as_feed = lambda rows: spark.createDataFrame(rows, "request_id long, at string, line string").selectExpr(
+        "request_id", "timestamp(at) event_ts", "timestamp(at) received_ts", "line")
+    lookup = assignment_lookup(*ParsedFeeds.of(*read_feeds(spark, folder)).dimensions())
+    state, out = new_folder(spark, "state"), new_folder(spark, "out")
+    day = dt.date(2026, 7, 1)
+    run_day(spark, as_feed(morning), lookup, out, state, day)
+    assert pending_days(spark, as_feed(morning), state) == []
+    assert pending_days(spark, as_feed(evening), state) == [day]
