@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import materialize
 from .components import connected_components
-from .words import filled, split_words, starts_of, text_slices
+from .words import split_words, starts_of, text_slices
 
 SEED = 42
 
@@ -28,7 +28,8 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     A text with fewer words than a shingle has one, its whole word sequence;
     a text without words has none.
     """
-    words, counts = split_words(pc.ascii_lower(filled(texts)))
+    # Lower-cased before any cast: ascii_lower garbles large strings cast from a slice.
+    words, counts = split_words(pc.ascii_lower(texts))
     lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
     joined = b" ".join(words.cast(pa.large_binary()).to_pylist())
     begins = starts_of(lengths)
@@ -102,6 +103,11 @@ def wildcard_variants(prints: DataFrame) -> DataFrame:
     )
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of bits in which 64-bit numbers differ, the sign bit included."""
+    return np.bitwise_count((a ^ b).view(np.uint64))   # of signed numbers it counts the absolute value
+
+
 def spanning_links(prints: np.ndarray, max_distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect all fingerprints of one run which near ones connect; fewer than its rows.
 
@@ -113,7 +119,7 @@ def spanning_links(prints: np.ndarray, max_distance: int) -> list[tuple[np.ndarr
         if not reached:
             reached, rest = [rest[0]], rest[1:]
         centre = reached.pop()
-        near = np.bitwise_count(rest ^ centre) <= max_distance
+        near = differing_bits(rest, centre) <= max_distance
         if near.any():
             found, rest = rest[near], rest[~near]
             links.append((np.full(len(found), centre), found))
@@ -131,7 +137,7 @@ def links_in_runs(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> np
     for step in range(1, PAIRWISE_RUN):
         same = (keys[step:] == keys[:-step]) & small[step:]
         a, b = prints[:-step][same], prints[step:][same]
-        near = np.bitwise_count(a ^ b) <= max_distance
+        near = differing_bits(a, b) <= max_distance
         found.append((a[near], b[near]))
     for start, size in zip(starts[sizes > PAIRWISE_RUN], sizes[sizes > PAIRWISE_RUN]):
         found += spanning_links(prints[start:start + size], max_distance)
