@@ -13,16 +13,6 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def parse_double(text: Column) -> Column:
-    """Number in Java's floating-point grammar after trimming, NULL if not finite.
-
-    Spark's string-to-double cast trims characters up to U+0020 and accepts the
-    same grammar (signs, exponents, '.5', '1.5d', '0x1p3').
-    """
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
-
-
 def _bounded(text: Column, limit: float) -> Column:
     # NaN and infinities fall outside every finite range.
     value = text.try_cast("double")

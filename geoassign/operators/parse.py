@@ -109,12 +109,6 @@ def parse_request_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     })
 
 
-def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a parsed feed; the job never fails on bad lines."""
-    bad = F.col("reject_reason").isNotNull()
-    return parsed.where(~bad), parsed.where(bad)
-
-
 def feed_line_split(blocks: DataFrame, airports: DataFrame, requests: DataFrame) -> DataFrame:
     """Every line of the three feeds cut into fields, with its id and field count."""
 

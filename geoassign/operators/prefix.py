@@ -99,14 +99,6 @@ def locate(rows: DataFrame, blocks: DataFrame, address_col: str = "ip_long",
     return rows.join(located, rows[address_col] == located["_addr"], how).drop("_addr")
 
 
-def unlocated(rows: DataFrame, blocks: DataFrame, address_col: str = "ip_long") -> DataFrame:
-    """Rows whose address lies in no block (anti join against matched addresses)."""
-    located = longest_prefix_match(rows, blocks, address_col, ()).select(
-        F.col("ip_long").alias("_addr")
-    )
-    return rows.join(located, rows[address_col] == located["_addr"], "left_anti")
-
-
 def locate_disjoint(rows: DataFrame, disjoint: DataFrame, address_col: str = "ip_long",
                     block_cols=("lat", "lon"), how: str = "inner") -> DataFrame:
     """Attach the one block of a disjoint block table that holds each row's address.

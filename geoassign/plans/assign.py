@@ -13,16 +13,17 @@ Plan, as one lazy DataFrame:
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_RADIUS_KM
-from ..session import materialize
+from ..session import materialize, written
 from ..functions.geo import iata_from_rank_code, iata_rank_code
 from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.parse import parse_airport_lines, parse_block_lines, parse_request_lines
-from ..operators.prefix import locate, unlocated
+from ..operators.prefix import locate
 from ..operators.spatial import nearest_within
 
 
@@ -30,12 +31,16 @@ from ..operators.spatial import nearest_within
 class ParsedFeeds:
     blocks: DataFrame
     airports: DataFrame
-    requests: DataFrame
+    request_lines: DataFrame
 
     @classmethod
     def of(cls, blocks: DataFrame, airports: DataFrame, requests: DataFrame) -> "ParsedFeeds":
-        return cls(parse_block_lines(blocks), parse_airport_lines(airports),
-                   parse_request_lines(requests))
+        return cls(parse_block_lines(blocks), parse_airport_lines(airports), requests)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Typed requests without their lines, parsed once into a table that all plans read."""
+        return written(parse_request_lines(self.request_lines).drop("line"), "requests")
 
     def valid_requests(self) -> DataFrame:
         return self.requests.where(F.col("reject_reason").isNull())
@@ -85,14 +90,3 @@ def assign(valid_requests: DataFrame, network_dim: DataFrame, airport_dim: DataF
         valid_requests, mapped, block_cols=("lat", "lon", "_icode", "distance_km"), how=how
     )
     return located.withColumn("iata", iata_from_rank_code(F.col("_icode"))).drop("_icode")
-
-
-def assign_feeds(blocks: DataFrame, airports: DataFrame, requests: DataFrame,
-                 radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    feeds = ParsedFeeds.of(blocks, airports, requests)
-    network_dim, airport_dim = feeds.dimensions()
-    return assign(feeds.valid_requests(), network_dim, airport_dim, radius_km)
-
-
-def unlocated_requests(feeds: ParsedFeeds) -> DataFrame:
-    return unlocated(feeds.valid_requests(), feeds.network_dimension())

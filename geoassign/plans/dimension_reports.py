@@ -8,7 +8,6 @@ from ..operators import blocks as blocks_ops
 from ..operators.dimensions import (
     AIRPORT_KEY,
     BLOCK_KEY,
-    airport_dimension,
     network_dimension,
     position_conflicts,
     position_history,
@@ -29,16 +28,6 @@ def _airports(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_airports(read_table(spark, base_dir, AIRPORTS))
 
 
-def network_feed_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The block dimension: one current position per canonical block."""
-    return network_dimension(_blocks(spark, base_dir))
-
-
-def airport_feed_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The airport dimension: one current position per code."""
-    return airport_dimension(_airports(spark, base_dir))
-
-
 def block_snapshot_as_of(spark: SparkSession, base_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """The block dimension as it stood at ``as_of`` (UTC), from releases published by then."""
     return network_dimension(_blocks(spark, base_dir), utc_timestamp(as_of)).select(

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_RADIUS_KM
 from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.parse import parse_airport_lines, parse_block_lines, parse_request_lines
-from ..operators.prefix import unlocated
-from ..session import new_folder
-from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, spread, table_path, text_feed_as_table
+from ..session import new_folder, written
+from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, table_path, text_feed_as_table
 from ..sources.sinks import OutputExistsError, path_exists, write_assignments, write_table
 from .assign import assign
 
@@ -29,7 +28,7 @@ FEED_COLUMNS = {
 def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A feed as a table: Parquet as is, any other path as text lines."""
     if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.parquet(path))
+        return spark.read.parquet(path)
     id_col, time_col = FEED_COLUMNS[feed]
     df = text_feed_as_table(spark, path, id_col, time_col)
     if feed == REQUESTS:
@@ -66,7 +65,6 @@ def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str,
     """
     blocks = parse_block_lines(read_feed(spark, block_path, BLOCKS))
     airports = parse_airport_lines(read_feed(spark, airport_path, AIRPORTS))
-    requests = parse_request_lines(read_feed(spark, request_path, REQUESTS))
     probe = spark.range(1)
     if path_exists(probe, out_dir):
         raise OutputExistsError(out_dir)
@@ -79,6 +77,10 @@ def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str,
         network_dimension=f"{out}/network_dimension",
         airport_dimension=f"{out}/airport_dimension",
     )
+    reason = F.col("reject_reason")
+    requests = written(parse_request_lines(read_feed(spark, request_path, REQUESTS)).select(
+        "request_id", "uuid", "ip", "ip_long", F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        reason), "requests")
     rejects = (
         _quarantine(blocks, "block_line_id", "block")
         .unionByName(_quarantine(airports, "airport_line_id", "airport"))
@@ -89,12 +91,13 @@ def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str,
     write_table(airport_dimension(airports), paths.airport_dimension)
     network_dim = spark.read.parquet(paths.network_dimension)
     airport_dim = spark.read.parquet(paths.airport_dimension)
-    valid = requests.where(F.col("reject_reason").isNull())
-    write_table(
-        unlocated(valid, network_dim).select("request_id", "uuid", "ip", "ip_long"), paths.unlocated
-    )
-    assigned = assign(valid, network_dim, airport_dim, radius_km).select("request_id", "uuid", "iata")
-    write_table(assigned, paths.assignment_table)
+    valid = requests.where(reason.isNull()).select("request_id", "uuid", "ip", "ip_long")
+    # Addresses are matched once; rows in no block have no network.
+    matched = written(assign(valid, network_dim, airport_dim, radius_km, how="left").select(
+        *valid.columns, "network", "iata"), "matched")
+    write_table(matched.where("network is null").select(*valid.columns), paths.unlocated)
+    write_table(matched.where("network is not null").select("request_id", "uuid", "iata"),
+                paths.assignment_table)
     write_assignments(spark.read.parquet(paths.assignment_table), paths.assignments)
     return paths
 

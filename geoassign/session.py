@@ -19,12 +19,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def local_session(cores: str = "*", shuffle_partitions: int = 8,
                   app_name: str = "geoassign") -> SparkSession:
     """A local session for tests and single-machine runs, without the web UI."""
@@ -71,6 +65,16 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def written(df, name: str):
+    """``df`` as a table in a new folder under the work root.
+
+    Unlike a checkpoint, later plans read only the columns and row groups they need.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared checkpoint folder and continue from it.
 
