@@ -1,9 +1,11 @@
 """Quality of texts by weak supervision.
 
 Rules look at a text's measures and vote good or bad, or abstain.  Expectation
-maximisation estimates from all votes how often each rule is right, and a text
-is kept by its posterior probability of being good.  There are at most 3 ** 7
-different sets of votes, so the estimation runs on their counts.
+maximisation estimates from all votes how often each rule votes good, bad or
+abstains among good texts and among bad ones, and a text is kept by its
+posterior probability of being good.  A vote that good texts hardly ever get so
+outweighs votes that nearly every text gets.  There are at most 3 ** 7 different
+sets of votes, so the estimation runs on their counts.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 ROUNDS = 50
-RIGHT_FROM, RIGHT_TO = 0.55, 0.95   # bounds of a rule's estimated accuracy
-PRIOR = 0.8                         # share of good texts before any vote
+SMOOTHING = 0.1     # texts with the usual votes that are added to each class
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
@@ -82,24 +83,38 @@ RULES = {
 }
 
 
-def estimate_accuracies(counts: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[float]]:
-    """(share of good texts, accuracy of each rule) from the counts of each set of votes."""
-    share, right = PRIOR, [0.8] * len(RULES)
-    for _ in range(ROUNDS if counts else 0):
-        good, total = 0.0, 0
-        agreed, voted = [1.6] * len(right), [2.0] * len(right)
-        for votes, n in counts:
-            odds = log(share / (1 - share)) + sum(
-                v * log(r / (1 - r)) for v, r in zip(votes, right))
-            chance = 1 / (1 + exp(-odds))
-            good, total = good + n * chance, total + n
-            for j, v in enumerate(votes):
-                if v:
-                    voted[j] += n
-                    agreed[j] += n * (chance if v > 0 else 1 - chance)
-        share = min(max(good / total, 0.05), 0.95)
-        right = [min(max(a / v, RIGHT_FROM), RIGHT_TO) for a, v in zip(agreed, voted)]
-    return share, right
+def estimate_weights(
+    counts: list[tuple[tuple[int, ...], int]]
+) -> tuple[float, list[dict[int, float]]]:
+    """(log odds of a good text, weight of each rule's votes) from the counts of each set of votes.
+
+    A vote's weight is the log of how much more often good texts get it than bad
+    ones.  The estimation starts from texts with a bad vote as the bad ones.  A
+    bad vote never speaks for a text nor a good vote against it, and abstaining
+    says nothing: else texts that are merely short could become the bad class.
+    """
+    total = sum(n for _, n in counts)
+    usual = [{v: (sum(n for votes, n in counts if votes[j] == v) + 1) / (total + 3)
+              for v in (-1, 0, 1)} for j in range(len(RULES))]
+
+    def vote_shares(sizes):
+        of_class = sum(sizes) + SMOOTHING
+        shares = [{v: SMOOTHING * share / of_class for v, share in u.items()} for u in usual]
+        for (votes, _), size in zip(counts, sizes):
+            for share, v in zip(shares, votes):
+                share[v] += size / of_class
+        return of_class, shares
+
+    chances = [0.0 if -1 in votes else 1.0 for votes, _ in counts]
+    for _ in range(ROUNDS):
+        n_good, good = vote_shares([n * c for (_, n), c in zip(counts, chances)])
+        n_bad, bad = vote_shares([n * (1 - c) for (_, n), c in zip(counts, chances)])
+        prior = log(n_good / n_bad)
+        weights = [{-1: min(log(g[-1] / b[-1]), 0.0), 0: 0.0, 1: max(log(g[1] / b[1]), 0.0)}
+                   for g, b in zip(good, bad)]
+        odds = [prior + sum(w[v] for v, w in zip(votes, weights)) for votes, _ in counts]
+        chances = [1 / (1 + exp(-x)) for x in odds]
+    return prior, weights
 
 
 def judge_quality(docs: DataFrame, carry: list[str]) -> DataFrame:
@@ -107,7 +122,8 @@ def judge_quality(docs: DataFrame, carry: list[str]) -> DataFrame:
 
     ``base_failed`` is true for texts under 20 words or with over 30 % repeated
     words; these are never kept.  Others are ``kept`` if ``quality``, their
-    posterior probability of being good, is at least one half.  A null text
+    posterior probability of being good, is at least one half; how the rules vote
+    is estimated from these others alone.  A null text
     counts as empty; repeated rows stay.
     """
     from ..session import materialize
@@ -119,12 +135,13 @@ def judge_quality(docs: DataFrame, carry: list[str]) -> DataFrame:
     rows = rows.select(*names.values(), "word.*", "line.*", "word_chars", "n_symbols", "n_letters")
     rows = materialize(rows.select("*", *[_vote(*r).alias(f"vote_{n}") for n, r in RULES.items()]))
     votes = [f"vote_{n}" for n in RULES]
-    counts = [(tuple(r[:-1]), r[-1]) for r in rows.groupBy(votes).count().collect()]
-    share, right = estimate_accuracies(sorted(counts))
-    odds = F.lit(log(share / (1 - share)))
-    for vote, r in zip(votes, right):
-        odds = odds + F.col(vote) * log(r / (1 - r))
     failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
+    counts = [(tuple(r[:-1]), r[-1])
+              for r in rows.where(~failed).groupBy(votes).count().collect()]
+    prior, weights = estimate_weights(sorted(counts))
+    odds = F.lit(prior)
+    for vote, w in zip(votes, weights):
+        odds = odds + F.when(F.col(vote) < 0, w[-1]).when(F.col(vote) > 0, w[1]).otherwise(w[0])
     return rows.select(
         *[F.col(a).alias(c) for c, a in names.items()],
         *[F.col(c).cast("long").alias(c) for c in

@@ -45,6 +45,20 @@ def test_clean_texts_are_kept_and_junk_is_not(spark):
     assert kept == set(range(60))
 
 
+def test_junk_that_only_the_symbols_rule_catches_is_dropped(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randrange(3, 9)))
+    clean = [(n, " ".join(word() for _ in range(120 if n % 9 else 30))) for n in range(200)]
+    # Stray symbols between words are made up for the test.
+    junk = [(1000 + n, " ".join(word() + " |" * (k % 6 == 0) for k in range(120)))
+            for n in range(10)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    rows = judge_quality(frame(clean + junk), ["doc_id"]).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(200))
+    assert judge_quality(frame(clean), ["doc_id"]).where("kept").count() == 200
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert judge_quality(docs, ["doc_id"]).count() == 0
