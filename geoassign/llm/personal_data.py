@@ -2,9 +2,10 @@
 
 Matches of the fixed patterns are seeds.  The two words before a seed form a
 lexical pattern.  Patterns and the number-like strings that follow them form a
-graph; a pattern is trusted by the share of its strings that are known to be
-personal data, and a string by the trust in the patterns it follows.  After a
-few rounds, strings that trusted patterns introduce are personal data too.
+graph; a pattern is trusted by the share of personal data among those of its
+strings that are known or judged to be personal data or something else, and a
+string by the trust in the patterns it follows.  After a few rounds, strings that
+trusted patterns introduce are personal data too.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ROUNDS = 3
 LEAST_SUPPORT = 3      # different known strings that a trusted pattern introduces
 LEAST_TRUST = 0.8
 
+# A string of this form that is neither a card nor an address is taken for something else.
+_REFUSED = rf"^(?:{IP}|[0-9](?:[\x20-]?[0-9]){{15,}}+)$"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -89,29 +92,37 @@ def _only(kind: str, spans: Column) -> Column:
 
 
 def _trusted_strings(edges: DataFrame) -> DataFrame:
-    """(value, kind) of strings that trusted patterns introduce; ``edges`` has distinct rows."""
-    known = edges.where("kind is null").select("value").where("false").select(
+    """(value, kind) of strings that trusted patterns introduce; ``edges`` has distinct rows.
+
+    A string is judged once it follows a pattern with enough known strings.  Until
+    then it is undecided and doesn't count for or against its patterns.
+    """
+    judged = edges.where("false").select(
         "value", F.lit("").alias("found_kind"), F.lit(0.0).alias("trust"))
     for _ in range(ROUNDS):
-        believed = edges.join(known, "value", "left").select(
-            "pattern", "value", F.coalesce("kind", "found_kind").alias("kind"),
-            F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
+        believed = edges.join(judged, "value", "left").select(
+            "pattern", F.coalesce("kind", "found_kind").alias("kind"),
+            F.when(F.col("kind").isNotNull(), 1.0)
+            .otherwise(F.coalesce("trust", F.when(F.col("value").rlike(_REFUSED), 0.0)))
             .alias("trust"))
         counts = [F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
         patterns = believed.groupBy("pattern").agg(
             F.avg("trust").alias("pattern_trust"), *counts
-        ).where((F.col("pattern_trust") >= LEAST_TRUST)
-                & (F.greatest(*KINDS) >= LEAST_SUPPORT))
+        ).where(F.greatest(*KINDS) >= LEAST_SUPPORT)
         commonest = F.array_max(F.array(*[
             F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS])).kind
-        patterns = patterns.select("pattern", "pattern_trust", commonest.alias("pattern_kind"))
-        known = materialize(
-            edges.where("kind is null").join(patterns, "pattern", "left").groupBy("value").agg(
-                (F.sum(F.coalesce("pattern_trust", F.lit(0.0)) * F.col("n")) / F.sum("n"))
-                .alias("trust"),
-                F.max("pattern_kind").alias("found_kind"),
-            ).where(F.col("trust") >= LEAST_TRUST))
-    return known.select("value", "found_kind")
+        trusted = F.col("pattern_trust") >= LEAST_TRUST
+        patterns = patterns.select(
+            "pattern", F.when(trusted, F.col("pattern_trust")).otherwise(0.0).alias("pattern_trust"),
+            F.when(trusted, commonest).alias("pattern_kind"))
+        strings = edges.where("kind is null").join(patterns, "pattern", "left").groupBy("value").agg(
+            (F.sum(F.coalesce("pattern_trust", F.lit(0.0)) * F.col("n")) / F.sum("n")).alias("trust"),
+            F.max("pattern_kind").alias("found_kind"),
+            F.count("pattern_trust").alias("n_patterns"))
+        judged = materialize(strings.where("n_patterns > 0").select(
+            "value", F.when(F.col("trust") >= LEAST_TRUST, F.col("found_kind")).alias("found_kind"),
+            "trust"))
+    return judged.where("found_kind is not null").select("value", "found_kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -55,6 +55,21 @@ def test_context_finds_unseen_identifiers(spark):
     assert masked[51] == rows[-1][1]
 
 
+def test_context_finds_identifiers_where_a_third_is_unseen(spark):
+    # Numbers are made up for the test.
+    rows = [(n, f"please call me at +1 (200) 555-10{n:02d} today") for n in range(20)]
+    rows += [(100 + n, f"please call me at 555-98-76{n:02d} today") for n in range(10)]
+    # Most of what follows "order number" has the form of a card but a wrong check digit.
+    orders = [f"{4000_0000_0000_0000 + n}" for n in range(100)]
+    rows += [(200 + n, f"your order number {v} is ready") for n, v in enumerate(orders)]
+    rows += [(400, "your order number 555-97-0000 is ready")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert all(found[100 + n] == [("phone", 18, 29)] for n in range(10))
+    assert found[400] == []
+    assert sum(found[200 + n] != [] for n in range(100)) == sum(map(luhn, orders))
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([(1, None, "x")] * 2, "doc_id long, text string, spans string")
     assert find_personal_data(docs).count() == 2
