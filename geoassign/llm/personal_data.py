@@ -70,8 +70,13 @@ def base_matches(text: Column) -> dict[str, Column]:
 
 
 def _last_words(before: Column) -> Column:
-    """The last two words in lower case without digits; empty if there are fewer."""
-    words = F.filter(F.split(F.lower(before), r"[\s\p{Z}]+"), lambda w: w != "")
+    """The last two words in lower case, addresses as ``#``; empty if there are fewer.
+
+    An opening ``+`` or bracket belongs to the string behind it.
+    """
+    before = F.regexp_replace(F.lower(before), r"(?<![\s\p{Z}+(])[\s\p{Z}+(]+$", "")
+    words = F.filter(F.split(before, r"[\s\p{Z}]+"), lambda w: w != "")
+    words = F.transform(words, lambda w: F.when(w.contains("@"), "#").otherwise(w))
     return let(words, lambda w: F.when(
         F.size(w) >= 2, F.concat_ws(" ", F.slice(w, -2, 2))).otherwise(""))
 

@@ -5,6 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands between the items of a list: no words but one like "or".
+_LIST_GAP = (r"^[^\p{L}\p{N}]*+(?:(?i:and|or|und|oder|et|ou|y|e|o)(?![\p{L}\p{N}])"
+             r"[^\p{L}\p{N}]*+)?$")
+_PLACEHOLDER = " # "
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is evaluated once per row however often ``body`` uses it."""
@@ -15,8 +20,9 @@ def matches(text: Column, pattern: str, keep: Callable[[Column], Column],
             context_chars: int = 80) -> Column:
     """The matches of ``pattern`` that pass ``keep``: array of (start, end, value, before).
 
-    Positions count code points, the end is exclusive.  ``before`` is what stands
-    between the previous match and this one, its last ``context_chars`` characters.
+    Positions count code points, the end is exclusive.  ``before`` is the
+    text up to the match, its last ``context_chars`` characters, with earlier matches
+    replaced by ``#``; all items of a list have what stands before its first one.
     A match that fails ``keep`` is dropped, and the search goes on behind it.
     """
     steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0),
@@ -25,12 +31,16 @@ def matches(text: Column, pattern: str, keep: Callable[[Column], Column],
     def step(state, x):
         start = state.at + F.length(x.gap)
         end = start + F.coalesce(F.length(x.value), F.lit(0))
+        first = state.at == 0
+        before = F.when(~first & x.gap.rlike(_LIST_GAP), state.before).otherwise(F.substring(
+            F.concat(state.before, F.when(first, "").otherwise(_PLACEHOLDER), x.gap),
+            -context_chars, context_chars))
         item = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"),
-                        F.substring(x.gap, -context_chars, context_chars).alias("before"))
+                        before.alias("before"))
         found = F.when(x.value.isNotNull() & keep(x.value),
                        F.concat(state.found, F.array(item))).otherwise(state.found)
-        return F.struct(end.alias("at"), found.alias("found"))
+        return F.struct(end.alias("at"), before.alias("before"), found.alias("found"))
 
     nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), nothing.alias("found"))
     return F.aggregate(steps, start, step, lambda state: state.found)

@@ -70,6 +70,21 @@ def test_context_finds_identifiers_where_a_third_is_unseen(spark):
     assert sum(found[200 + n] != [] for n in range(100)) == sum(map(luhn, orders))
 
 
+def test_context_reaches_every_item_of_a_list(spark):
+    # Numbers are made up for the test.
+    rows = [(n, f"please call me at +1 (200) 555-10{n:02d} today") for n in range(30)]
+    lists = ["call me at 555-98-7654 or 555-98-7655", "call me at 12, 555-98-7656 now",
+             "call me at +1 (200) 555-1001 or 555-98-7657",
+             "call me at " + ", ".join(f"555-97-{n}" for n in range(1000, 1030))]
+    docs = spark.createDataFrame(rows + [(100 + n, t) for n, t in enumerate(lists)],
+                                 "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[100] == "call me at [PHONE] or [PHONE]"
+    assert masked[101] == "call me at 12, [PHONE] now"
+    assert masked[102] == "call me at [PHONE] or [PHONE]"
+    assert masked[103] == "call me at " + ", ".join(["[PHONE]"] * 30)
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([(1, None, "x")] * 2, "doc_id long, text string, spans string")
     assert find_personal_data(docs).count() == 2
