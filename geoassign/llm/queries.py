@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ..session import new_folder
-from . import (bpe, packing, personal_data, quality_rules, simhash, token_files, toxicity,
-               url_filter, vector_search, web_archive)
+from . import (bpe, packing, personal_data, quality_rules, simhash, token_counts, token_files,
+               toxicity, url_filter, vector_search, web_archive)
 from .tokens import read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -112,6 +112,16 @@ def bpe_round_trip(spark: SparkSession, folder: str,
     )
 
 
+def token_budgets(spark: SparkSession, folder: str, limit: int = 512,
+                  tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it has more tokens than the limit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_text(BYTE_TOKENIZER, tokenizer_dir))
+    return counted.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))

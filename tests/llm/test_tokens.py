@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import LongType
 
-from geoassign.llm import bpe, packing, token_files
+from geoassign.llm import bpe, packing, token_counts, token_files
 from geoassign.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_text
 from geoassign.llm.tokens import load_tokenizer
 from geoassign.session import new_folder
@@ -51,6 +51,17 @@ def test_encode_and_decode(spark):
     assert bpe.encode_texts(docs.where("false"), definition).count() == 0
 
 
+def test_count_tokens(spark):
+    _, rows, ids = rows_and_ids(BYTE_TOKENIZER)
+    rows += [(len(rows) + n, t) for n, t in enumerate(["<|endoftext|>" * 5_000, "don't", "x\n", "aab aaaa"])]
+    tokenizer = load_tokenizer(tokenizer_text(BYTE_TOKENIZER))
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_tokens string")
+    definition = tokenizer_text(BYTE_TOKENIZER)
+    found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, definition).collect()}
+    assert found == {n: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for n, t in rows}
+    assert token_counts.count_tokens(docs.where("false"), definition).count() == 0
+
+
 def test_token_files(spark):
     _, rows, ids = rows_and_ids(BYTE_TOKENIZER)
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string")
