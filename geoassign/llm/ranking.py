@@ -13,13 +13,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..session import written
 
 
-def ranked(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+def ranked(rows: DataFrame, group: str, order: list[str], name: str,
+           ties: tuple[str, ...] = ()) -> DataFrame:
     """The rows with ``name``: their place in their group, from 0, ascending by ``order``.
 
+    Rows equal in ``order`` are sorted by ``ties``; only ``order`` deals rows out to
+    tasks, and samples of it pass through the driver, so it should hold short values.
+
     Rows are dealt out by ranges of group and order, so a large group spreads
     over many tasks.  Each task counts from 0; the counts of a group's earlier
     ranges are then added.  Nulls come first and form a group of their own;
-    rows equal in ``order`` get different places.  The result is a table in the
+    equal rows get different places.  The result is a table in the
     shared work folder.
     """
     rows = rows.drop(name, "_range")
@@ -43,7 +47,8 @@ def ranked(rows: DataFrame, group: str, order: list[str], name: str) -> DataFram
                 [*batch.columns, pa.array(places), pa.array(np.full(len(codes), part))],
                 names=schema.names)
 
-    dealt = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    dealt = rows.repartitionByRange(group, *order).sortWithinPartitions(
+        group, *order, *ties)
     table = written(dealt.mapInArrow(number, schema), "ranked")
     runs = table.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_run")).count()
     earlier = Window.partitionBy("_group").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
