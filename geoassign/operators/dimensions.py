@@ -3,6 +3,8 @@
 A block is keyed by its canonical (network, prefix_len) and an airport by its
 code.  The latest release holding valid lines for a key gives its position;
 within one release the greatest (lat, lon) wins, latitude compared first.
+Releases are told apart by ``release_ts``, or by ``release_no`` where a feed has
+no times but an order of its files.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,14 +23,15 @@ def _valid(parsed: DataFrame, as_of=None) -> DataFrame:
 
 
 def _latest_position(valid: DataFrame, key: tuple, with_first: bool) -> DataFrame:
-    aggs = [F.max(F.struct("release_ts", "lat", "lon")).alias("_w")]
+    release = "release_no" if "release_no" in valid.columns else "release_ts"
+    aggs = [F.max(F.struct(release, "lat", "lon")).alias("_w")]
     if with_first:
-        aggs.append(F.min("release_ts").alias("first_release_ts"))
+        aggs.append(F.min(release).alias(f"first_{release}"))
     out = valid.groupBy(*key).agg(*aggs)
     cols = [*key, F.col("_w.lat").alias("lat"), F.col("_w.lon").alias("lon")]
     if with_first:
-        cols.append("first_release_ts")
-    cols.append(F.col("_w.release_ts").alias("last_release_ts"))
+        cols.append(f"first_{release}")
+    cols.append(F.col(f"_w.{release}").alias(f"last_{release}"))
     return out.select(*cols)
 
 

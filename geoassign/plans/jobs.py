@@ -2,7 +2,7 @@
 
 Each job writes into folders it is given and refuses to overwrite an existing
 output.  Feeds are read either as tables (Parquet with id, time and line
-columns) or as plain text files of lines.
+columns) or as plain text files of lines, named in the order of their release.
 """
 
 from dataclasses import dataclass
@@ -14,26 +14,26 @@ from .. import DEFAULT_RADIUS_KM
 from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.parse import parse_airport_lines, parse_block_lines, parse_request_lines
 from ..session import new_folder, written
-from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, table_path, text_feed_as_table
+from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, table_path, text_lines, text_releases
 from ..sources.sinks import OutputExistsError, path_exists, write_assignments, write_table
 from .assign import assign
 
-FEED_COLUMNS = {
-    BLOCKS: ("block_line_id", "release_ts"),
-    AIRPORTS: ("airport_line_id", "release_ts"),
-    REQUESTS: ("request_id", "event_ts"),
-}
+ID_COLUMNS = {BLOCKS: "block_line_id", AIRPORTS: "airport_line_id", REQUESTS: "request_id"}
 
 
-def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A feed as a table: Parquet as is, any other path as text lines."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    id_col, time_col = FEED_COLUMNS[feed]
-    df = text_feed_as_table(spark, path, id_col, time_col)
+def read_feed(spark: SparkSession, source: str | list[str], feed: str) -> DataFrame:
+    """A feed as a table: a Parquet path as is, any other path or list of paths as text lines.
+
+    Text of blocks and airports is a release for each path in the list, the
+    oldest first; a line in a later one corrects those before it.
+    """
+    if isinstance(source, str) and source.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(source)
     if feed == REQUESTS:
-        df = df.withColumn("received_ts", F.col("event_ts"))
-    return df
+        no_time = F.lit(None).cast("timestamp")
+        return text_lines(spark, source, ID_COLUMNS[feed]).withColumns(
+            {"event_ts": no_time, "received_ts": no_time})
+    return text_releases(spark, [source] if isinstance(source, str) else source, ID_COLUMNS[feed])
 
 
 def _quarantine(parsed: DataFrame, id_col: str, feed: str) -> DataFrame:
@@ -52,10 +52,14 @@ class AssignmentOutputs:
     airport_dimension: str
 
 
-def run_assignment_job(spark: SparkSession, block_path: str, airport_path: str, request_path: str,
+def run_assignment_job(spark: SparkSession, block_path: str | list[str],
+                       airport_path: str | list[str], request_path: str | list[str],
                        out_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> AssignmentOutputs:
     """Validate the three feeds and write the nearest-airport assignment.
 
+    Each feed is a Parquet table, or text files in the order of their release
+    (see ``read_feed``).
+
     Writes, under the new folder ``out_dir``: ``assignments`` (headerless text
     'uuid,iata', or 'uuid,' when no airport is within ``radius_km``),
     ``assignment_table`` (request_id, uuid, iata), ``rejects`` (feed, line

@@ -1,7 +1,8 @@
 """Reading the feeds, as tables or as raw text files.
 
 The tables carry one raw line per row beside its id and release or arrival
-time.  Text files carry only lines; ids are then assigned per file position.
+time.  Text files carry only lines; ids are then assigned per file position, and
+the order of releases comes from the order in which the files are named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,21 @@ def read_feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
     return tuple(read_table(spark, base_dir, n) for n in (BLOCKS, AIRPORTS, REQUESTS))
 
 
-def text_feed_as_table(spark: SparkSession, path: str, id_col: str, time_col: str,
-                       time_value=None) -> DataFrame:
-    """A text feed shaped like the feed tables, with one time for all its lines."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return lines.select(
-        F.monotonically_increasing_id().alias(id_col),
-        F.lit(time_value).cast("timestamp").alias(time_col),
-        "line",
-    )
+def text_lines(spark: SparkSession, path: str, id_col: str) -> DataFrame:
+    """Text files of lines as a table of id and line."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias(id_col), F.col("value").alias("line"))
+
+
+def text_releases(spark: SparkSession, paths: list[str], id_col: str) -> DataFrame:
+    """Text feed files (or folders of them), given in the order of their release, as a table.
+
+    ``release_no`` is the place in ``paths`` of the file that a line came from.
+    All files are read in one scan, however many releases there are.
+    """
+    place = {file: n for n, path in enumerate(paths) for file in spark.read.text(path).inputFiles()}
+    order = spark.createDataFrame(list(place.items()), "_file string, release_no int")
+    lines = spark.read.text(list(dict.fromkeys(paths))).select(
+        F.col("value").alias("line"), F.input_file_name().alias("_file"))
+    return lines.join(order, "_file").select(
+        F.monotonically_increasing_id().alias(id_col), "release_no", "line")

@@ -103,3 +103,28 @@ def test_scenario_end_to_end(spark, scenario_dir):
             os.path.join(scenario_dir, "users.csv"),
             out,
         )
+
+
+def test_later_text_files_correct_earlier_ones(spark):
+    """Releases count in the order given, not by name, size or position; one has a blank in its path."""
+    folder = tempfile.mkdtemp(prefix="geoassign-releases-")
+
+    def file(name, text):
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as handle:
+            handle.write(text)
+        return path
+
+    blocks = [file("z first.csv", "10.0.0.0/8,48,2\r\n20.0.0.0/8,48,2\r30.0.0.0/8,48,2\n"),
+              os.path.dirname(file("b/1.csv", "10.0.0.0/8,40,-74\n20.0.0.0/8,40,-74\n")),
+              file("a last.csv", "10.0.0.0/8,0,30\n20.0.0.0/8,99,30\n")]
+    airports = [file("y.csv", "PAA,48,3\nNYA,41,-73\nTIA,89,0\n"), file("x.csv", "TIA,0,31\n")]
+    requests = file("users.csv", "u1,10.0.0.1\nu2,20.0.0.1\nu3,30.0.0.1\nu4,40.0.0.1\n")
+    paths = run_assignment_job(spark, blocks, airports, requests, os.path.join(folder, "out"))
+    lines = sorted(r.value for r in spark.read.text(paths.assignments).collect())
+    assert lines == ["u1,TIA", "u2,NYA", "u3,PAA"]
+
+    paths = run_assignment_job(spark, blocks[::-1], airports, requests, os.path.join(folder, "out-reversed"))
+    lines = sorted(r.value for r in spark.read.text(paths.assignments).collect())
+    assert lines == ["u1,PAA", "u2,PAA", "u3,PAA"]
