@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_RADIUS_KM
 from ..functions.geo import haversine_km, iata_rank_code, iata_from_rank_code
 from ..functions.time import utc_date, utc_hour
+from ..operators.coverage import greedy_hubs
 from ..operators.prefix import longest_prefix_match, prefix_matches as containing_blocks
 from ..operators.spatial import nearest_any_distance, radius_join
+from ..session import written
 from ..sources.feeds import read_feeds
 from .assign import ParsedFeeds, assign, geolocate
 
@@ -348,3 +350,14 @@ def impute_unlocated_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run = AssignmentRun(spark, base_dir)
     return impute_positions(run.valid.select("ip_long"), run.network_dim)
+
+
+def hub_airport_selection(spark: SparkSession, base_dir: str, n_hubs: int = 20,
+                          radius_km: float = 500.0) -> DataFrame:
+    """Hub airports, each bringing the most further requests within ``radius_km`` of a hub."""
+    run = AssignmentRun(spark, base_dir)
+    per_address = run.valid.groupBy("ip_long").agg(F.count_distinct("request_id").alias("n"))
+    located = longest_prefix_match(per_address, run.network_dim)
+    demand = written(per_address.join(located, "ip_long").groupBy("lat", "lon").agg(
+        F.sum("n").alias("n")), "demand")
+    return greedy_hubs(demand, run.airport_dim, n_hubs, radius_km)
