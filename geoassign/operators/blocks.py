@@ -164,9 +164,8 @@ def disjoint_blocks(dim: DataFrame) -> DataFrame:
     """Non-overlapping blocks giving every address its longest-prefix position.
 
     Each flattened range is re-cut into aligned CIDR blocks (at most 62 per
-    range).  Since no two blocks overlap, an address matches at most one, and
-    a lookup needs no aggregate: this is what streaming and incremental jobs
-    join against.
+    range), each as large as its neighbours' positions allow.  Since no two
+    blocks overlap, an address matches at most one.
     """
     ranges = flatten_ranges(dim)
     blocks = ranges.select(

@@ -97,28 +97,3 @@ def locate(rows: DataFrame, blocks: DataFrame, address_col: str = "ip_long",
         "ip_long", "_addr"
     )
     return rows.join(located, rows[address_col] == located["_addr"], how).drop("_addr")
-
-
-def locate_disjoint(rows: DataFrame, disjoint: DataFrame, address_col: str = "ip_long",
-                    block_cols=("lat", "lon"), how: str = "inner") -> DataFrame:
-    """Attach the one block of a disjoint block table that holds each row's address.
-
-    Works on streams: each row is expanded to its 32 candidate networks and
-    equi-joined; disjointness leaves at most one match, so no aggregate is
-    needed.  Blocks of length <= 16 (at most 131,070) are broadcast.
-    """
-    keep = ["network", "prefix_len", *block_cols]
-    tagged = rows.withColumn("_row_addr", F.col(address_col))
-    short = disjoint.where(F.col("prefix_len") <= SHORT_MAX_LEN).select(*keep)
-    long = disjoint.where(F.col("prefix_len") > SHORT_MAX_LEN).select(*keep)
-    short_hits = expand_prefixes(tagged, 1, SHORT_MAX_LEN, "_row_addr").join(
-        F.broadcast(short), ["network", "prefix_len"]
-    )
-    long_hits = expand_prefixes(tagged, SHORT_MAX_LEN + 1, 32, "_row_addr").join(
-        long, ["network", "prefix_len"]
-    )
-    out_cols = [*rows.columns, "network", "prefix_len", *block_cols]
-    hits = short_hits.select(*out_cols).unionByName(long_hits.select(*out_cols))
-    if how == "inner":
-        return hits
-    raise ValueError("only inner lookups are supported on disjoint blocks")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY
 from ..operators.parse import parse_request_lines
+from ..operators.ranges import RangeTable
 from ..session import folder_exists, new_folder
 from ..sources.feeds import REQUESTS, read_feeds, table_path
 from ..streaming.jobs import assign_rows, assignment_lookup
@@ -43,7 +44,7 @@ def pending_days(spark: SparkSession, requests: DataFrame, state_dir: str) -> li
     return sorted(EPOCH + dt.timedelta(days=int(r.d)) for r in days.collect())
 
 
-def run_day(spark: SparkSession, requests: DataFrame, lookup: DataFrame, out_dir: str,
+def run_day(spark: SparkSession, requests: DataFrame, lookup: RangeTable, out_dir: str,
             state_dir: str, day: dt.date) -> dt.date:
     """Assign the rows received on ``day`` and replace that day's output.
 
@@ -64,7 +65,7 @@ def run_day(spark: SparkSession, requests: DataFrame, lookup: DataFrame, out_dir
     return day
 
 
-def run_until_current(spark: SparkSession, requests: DataFrame, lookup: DataFrame, out_dir: str,
+def run_until_current(spark: SparkSession, requests: DataFrame, lookup: RangeTable, out_dir: str,
                       state_dir: str) -> list:
     """Run each pending day in order, as a daily schedule would."""
     days = pending_days(spark, requests, state_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_RADIUS_KM
+from ..operators.blocks import disjoint_blocks
 from ..operators.spatial import (
     airport_counts_within,
     airport_pairs_within,
@@ -12,6 +13,7 @@ from ..operators.spatial import (
     radius_join,
     rank_by_distance,
 )
+from ..session import written
 from ..sources.feeds import read_feeds
 from .assign import ParsedFeeds, block_airport_map as map_blocks
 
@@ -53,11 +55,25 @@ def nearest_airport_any_distance(spark: SparkSession, base_dir: str) -> DataFram
 
 def block_airport_map(spark: SparkSession, base_dir: str,
                       radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Every block with its nearest airport within the radius (NULL if none)."""
+    """Write every block with its nearest airport within the radius (NULL if none); return the table."""
     network_dim, airport_dim = _dimensions(spark, base_dir)
-    return map_blocks(network_dim, airport_dim, radius_km).select(
-        "network", "prefix_len", "iata", "distance_km"
-    )
+    mapped = map_blocks(network_dim, airport_dim, radius_km).select(
+        "network", "prefix_len", "iata", "distance_km")
+    return written(mapped.repartition("network", "prefix_len"), "block-airport-map")
+
+
+def disjoint_block_table(spark: SparkSession, base_dir: str,
+                         radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Write non-overlapping blocks with their position and nearest airport; return the table.
+
+    Every located address lies in exactly one of them, so a lookup needs no
+    comparison of prefix lengths.
+    """
+    network_dim, airport_dim = _dimensions(spark, base_dir)
+    nearest = nearest_within(network_dim, airport_dim, radius_km)
+    table = disjoint_blocks(network_dim).join(nearest, ["lat", "lon"], "left").select(
+        "network", "prefix_len", "lat", "lon", "iata")
+    return written(table.repartition("network", "prefix_len"), "disjoint-blocks")
 
 
 def airport_neighbours(spark: SparkSession, base_dir: str, radius_km: float = 100.0) -> DataFrame:

@@ -5,40 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import DEFAULT_RADIUS_KM
-from ..functions.geo import iata_from_rank_code, iata_rank_code
-from ..operators.blocks import disjoint_blocks
+from ..operators.blocks import flatten_ranges
 from ..operators.parse import parse_request_lines
-from ..operators.prefix import locate_disjoint
+from ..operators.ranges import RangeTable, locate_in_ranges, range_table
 from ..operators.spatial import nearest_within
-from ..session import materialize
 
 REQUEST_SCHEMA = "request_id BIGINT, event_ts TIMESTAMP, received_ts TIMESTAMP, line STRING"
 
 
 def assignment_lookup(network_dim: DataFrame, airport_dim: DataFrame,
-                      radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Disjoint blocks, each with the nearest airport of its position (or NULL).
+                      radius_km: float = DEFAULT_RADIUS_KM) -> RangeTable:
+    """Disjoint address ranges, each with the nearest airport of its position (or NULL).
 
-    Built once and checkpointed; streams and daily runs look addresses up in
-    it with a plain equi-join.
+    Built once and checkpointed; streams and daily runs look each address up in
+    the few ranges of its cell.
     """
-    disjoint = materialize(disjoint_blocks(network_dim))
     nearest = nearest_within(network_dim, airport_dim, radius_km)
-    table = disjoint.join(nearest, ["lat", "lon"], "left").withColumn(
-        "icode", iata_rank_code(F.col("iata"))
-    )
-    return materialize(table.select("network", "prefix_len", "lat", "lon", "icode", "distance_km"))
+    ranges = flatten_ranges(network_dim).join(nearest, ["lat", "lon"], "left")
+    return range_table(ranges, ("lat", "lon", "iata", "distance_km"))
 
 
-def assign_rows(valid: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Valid request rows with their block's airport; rows in no block are dropped."""
-    located = locate_disjoint(valid, lookup, block_cols=("lat", "lon", "icode", "distance_km"))
-    return located.withColumn("iata", iata_from_rank_code(F.col("icode"))).drop("icode")
+def assign_rows(valid: DataFrame, lookup: RangeTable) -> DataFrame:
+    """Valid request rows with their position's airport; rows in no block are dropped."""
+    return locate_in_ranges(valid, lookup, F.col("ip_long"))
 
 
-def _batch_writer(out_dir: str, quarantine_dir: str, lookup: DataFrame):
+def _batch_writer(out_dir: str, quarantine_dir: str, lookup: RangeTable):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_request_lines(batch)
+        parsed = parse_request_lines(batch).persist()
         valid = parsed.where(F.col("reject_reason").isNull())
         rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
             "request_id", "line", "reject_reason"
@@ -47,11 +41,12 @@ def _batch_writer(out_dir: str, quarantine_dir: str, lookup: DataFrame):
         # A replayed batch rewrites its own folder, so output is written once.
         assigned.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        parsed.unpersist()
 
     return write
 
 
-def start_assignment_stream(requests: DataFrame, lookup: DataFrame, out_dir: str,
+def start_assignment_stream(requests: DataFrame, lookup: RangeTable, out_dir: str,
                             quarantine_dir: str, checkpoint_dir: str,
                             available_now: bool = True) -> StreamingQuery:
     """Assign arriving request rows and quarantine rejected ones, exactly once.
@@ -86,7 +81,7 @@ def start_dedupe_stream(requests: DataFrame, out_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def windowed_demand(requests: DataFrame, lookup: DataFrame, window_hours: int = 1,
+def windowed_demand(requests: DataFrame, lookup: RangeTable, window_hours: int = 1,
                     allowance_hours: float = 6.0) -> DataFrame:
     """Distinct assigned requests per airport and event-time window.
 
@@ -113,7 +108,7 @@ def windowed_demand(requests: DataFrame, lookup: DataFrame, window_hours: int =
     ).select(F.col("w.start").alias("window_start"), "iata", "n_requests")
 
 
-def start_windowed_demand_stream(requests: DataFrame, lookup: DataFrame, out_dir: str,
+def start_windowed_demand_stream(requests: DataFrame, lookup: RangeTable, out_dir: str,
                                  checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Run ``windowed_demand`` into a Parquet folder, appending closed windows."""
     writer = (
