@@ -9,6 +9,7 @@ hold that last token, so a prefix that many words share is encoded once.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of every token of a byte-level tokenizer file, by id."""
+    letters = byte_letters()
+    added = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return {n: bytes(letters[c] for c in token)
+            for token, n in spec["model"]["vocab"].items() if n not in added} | added
+
+
 class TrieEncoder:
     """Encodes words with a byte-level vocabulary and its ranked merges."""
 
@@ -34,20 +43,16 @@ class TrieEncoder:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = byte_letters()
-        self.vocabulary = spec["model"]["vocab"]
-        added = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-        self.token_bytes = {n: bytes(letters[c] for c in token)
-                            for token, n in self.vocabulary.items() if n not in added} | added
+        vocabulary = spec["model"]["vocab"]
+        added = {t["id"] for t in spec["added_tokens"]}
+        self.token_bytes = token_bytes(spec)
         self.by_bytes = {b: n for n, b in self.token_bytes.items() if n not in added}
         self.longest = max(map(len, self.by_bytes))
         self.merges = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            a, b = self.vocabulary[left], self.vocabulary[right]
-            self.merges.setdefault((a, b), (rank, self.vocabulary[left + right]))
+            self.merges.setdefault((vocabulary[left], vocabulary[right]), (rank, vocabulary[left + right]))
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.suffixes: dict[bytes, list[tuple[int, int]]] = {}
         self.clear()
 
     def clear(self) -> None:
@@ -107,38 +112,38 @@ class TrieEncoder:
         return [encoded[word] for word in words]
 
 
-class _Codec:
-    """Encoder of whole texts and table of token bytes, kept per Python worker."""
+class _TextEncoder:
+    """Encoder of whole texts, kept per Python worker."""
 
-    known: dict[str, _Codec] = {}
+    known: dict[str, _TextEncoder] = {}
 
     def __init__(self, definition: str):
         self.trie = TrieEncoder(definition)
         tokenizer = load_tokenizer(definition)
         self.added = {t.content: n for n, t in tokenizer.get_added_tokens_decoder().items()}
+        self.added_pattern = re.compile(
+            "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = byte_letters()
-        self.ids = ChunkEncoder(split_before_blanks, self.encode_chunks)
-        table = self.trie.token_bytes
-        entries = [table.get(n, b"") for n in range(max(table) + 1)]
-        self.lengths = np.array([len(e) for e in entries], np.int64)
-        self.bytes = np.frombuffer(b"".join(entries), np.uint8)
-        self.starts = starts_of(self.lengths)
+        self.ids = ChunkEncoder(split_before_blanks, self.encode_chunks, limit=400_000)
 
     @classmethod
-    def of(cls, definition: str) -> _Codec:
+    def of(cls, definition: str) -> _TextEncoder:
         if definition not in cls.known:
             cls.known[definition] = cls(definition)
         return cls.known[definition]
 
+    def words(self, text: str) -> list[bytes]:
+        letters = self.letters
+        return [bytes([letters[c] for c in word]) for word, _ in self.cut(text)] if text else []
+
     def pieces(self, chunk: str) -> list[bytes | int]:
         """Words of a chunk as bytes, and added tokens as their ids."""
-        at, name = min(((chunk.find(t), t) for t in self.added if t in chunk), default=(-1, ""))
-        if at >= 0:
-            return [*self.pieces(chunk[:at]), self.added[name],
-                    *self.pieces(chunk[at + len(name):])]
-        letters = self.letters
-        return [bytes([letters[c] for c in word]) for word, _ in self.cut(chunk)] if chunk else []
+        pieces, at = [], 0
+        for token in self.added_pattern.finditer(chunk):
+            pieces += [*self.words(chunk[at:token.start()]), self.added[token[0]]]
+            at = token.end()
+        return pieces + self.words(chunk[at:])
 
     def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         cut = [self.pieces(chunk) for chunk in chunks]
@@ -147,6 +152,25 @@ class _Codec:
         return [[t for p in pieces for t in (next(encoded) if isinstance(p, bytes) else [p])]
                 for pieces in cut]
 
+
+class _ByteTable:
+    """The bytes of all tokens side by side, to decode with; kept per Python worker."""
+
+    known: dict[str, _ByteTable] = {}
+
+    def __init__(self, definition: str):
+        table = token_bytes(json.loads(definition))
+        entries = [table.get(n, b"") for n in range(max(table) + 1)]
+        self.lengths = np.array([len(e) for e in entries], np.int64)
+        self.bytes = np.frombuffer(b"".join(entries), np.uint8)
+        self.starts = starts_of(self.lengths)
+
+    @classmethod
+    def of(cls, definition: str) -> _ByteTable:
+        if definition not in cls.known:
+            cls.known[definition] = cls(definition)
+        return cls.known[definition]
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of consecutive runs of ids; ids outside the vocabulary give nothing."""
         known = (ids >= 0) & (ids < len(self.lengths))
@@ -167,10 +191,10 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
 
     def encode(batches):
-        codec = _Codec.of(tokenizer)
+        encoder = _TextEncoder.of(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
-                ids, counts = codec.ids(part.column("text"))
+                ids, counts = encoder.ids(part.column("text"))
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))
                 yield part.append_column("token_ids", lists)
@@ -188,13 +212,13 @@ def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
     schema = StructType([*rows.schema.fields, StructField("decoded", StringType())])
 
     def decode(batches):
-        codec = _Codec.of(tokenizer)
+        table = _ByteTable.of(tokenizer)
         for batch in batches:
             for part in row_slices(batch, pc.list_value_length(batch.column("token_ids"))):
                 lists = part.column("token_ids")
                 counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
                 ids = pc.fill_null(pc.list_flatten(lists), -1).to_numpy()
-                texts = pa.array(codec.decode(ids, counts), pa.string())
+                texts = pa.array(table.decode(ids, counts), pa.string())
                 yield part.append_column("decoded", pc.if_else(lists.is_valid(), texts, None))
 
     return rows.mapInArrow(decode, schema)

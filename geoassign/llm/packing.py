@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from .tokens import load_tokenizer, word_encoder
-from .words import text_slices
+from .words import LARGE_SLICE_BYTES, text_slices
 
 SIZE = 2048
 SENTENCE_PENALTY = 4    # padding tokens that an uncut document is worth
 ANYWHERE_PENALTY = 64   # the same for an uncut sentence
+STEP = 64               # distance of possible cuts inside a longer sentence
 BLOCK_WINDOWS = 256     # cuts are settled for about so many windows at a time
 
 
@@ -68,7 +69,7 @@ def candidate_cuts(ids: np.ndarray, document_ends: np.ndarray, is_end: np.ndarra
                    closing: bool) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, and their penalties.
 
-    These are document and sentence ends, and steps of ``size`` inside longer
+    These are document and sentence ends, and steps of ``STEP`` inside longer
     sentences.  If the stream ends here, its last window may also be cut
     anywhere into lengths that need no padding.
     """
@@ -78,8 +79,9 @@ def candidate_cuts(ids: np.ndarray, document_ends: np.ndarray, is_end: np.ndarra
     penalty[document_ends] = 0
     penalty[[0, total]] = 0
     known = np.flatnonzero(penalty >= 0)
-    for k in np.flatnonzero(np.diff(known) > size):
-        penalty[known[k] + size:known[k + 1]:size] = ANYWHERE_PENALTY
+    step = min(STEP, size)
+    for k in np.flatnonzero(np.diff(known) > step):
+        penalty[known[k] + step:known[k + 1]:step] = ANYWHERE_PENALTY
     if closing:
         tail = penalty[max(0, total - size):total]
         tail[tail < 0] = ANYWHERE_PENALTY
@@ -120,7 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZ
         is_end = sentence_ends(load_tokenizer(tokenizer))
         stream = _Stream(size, is_end, TaskContext.get().partitionId() << 33, schema, with_ids)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=LARGE_SLICE_BYTES):
                 ids, counts = encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 stream.add(part.column(id_col), ids, counts + 1)

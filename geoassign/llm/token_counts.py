@@ -19,9 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from .bpe import byte_letters
 from .tokens import load_tokenizer, split_before_blanks
-from .words import text_slices
+from .words import LARGE_SLICE_BYTES, text_slices
 
-SLICE_BYTES = 8_000_000
 NO_RANK = np.iinfo(np.int32).max
 
 # Chunks of western letters, digits and marks whose blanks each stand alone before a
@@ -168,7 +167,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches):
         counter = TokenCounter.of(tokenizer)
         for batch in batches:
-            for part in text_slices(batch, limit=SLICE_BYTES):
+            for part in text_slices(batch, limit=LARGE_SLICE_BYTES):
                 yield part.append_column("n_tokens", pa.array(counter(part.column("text"))))
 
     return docs.mapInArrow(count, schema)

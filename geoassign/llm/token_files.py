@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from ..session import materialize
 from .tokens import byte_encoder, load_tokenizer
-from .words import text_slices
+from .words import LARGE_SLICE_BYTES, text_slices
 
 SHARD = "shard int, name string, width int, documents long, ids long"
 
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
                 store.open_output_stream(f"{folder}/{name}.offsets") as offsets_file, \
                 store.open_output_stream(f"{folder}/{name}.keys") as keys_file:
             for batch in batches:
-                for part in text_slices(batch):
+                for part in text_slices(batch, limit=LARGE_SLICE_BYTES):
                     ids, counts = encode(part.column("text"))
                     ids = np.insert(ids, np.cumsum(counts), end_id)
                     ends = total + np.cumsum(counts + 1)

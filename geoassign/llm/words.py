@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
+LARGE_SLICE_BYTES = 8_000_000  # where distinct chunks are worth gathering
 
 
 def row_slices(batch: pa.RecordBatch, sizes: pa.Array,
@@ -67,14 +68,16 @@ class ChunkEncoder:
 
     ``split`` cuts texts into chunks whose encodings only need to be joined;
     ``encode`` gives the ids of a list of distinct chunks.  Ids of chunks seen
-    before are kept, up to ``limit`` chunks; then the store starts afresh, which
+    before are kept.  After ``limit`` chunks a new store begins, and the old one
+    stays until that is full too, so that frequent chunks carry over; this
     changes the time taken and not the result.
     """
 
     def __init__(self, split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]],
-                 encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+                 encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts as uint32, number of ids of each text)."""
@@ -84,8 +87,9 @@ class ChunkEncoder:
         coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > self.limit:
-            self.known = {}
-        known = self.known
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        known.update((c, older[c]) for c in distinct if c in older and c not in known)
         new = [c for c in distinct if c not in known]
         for chunk, ids in zip(new, self.encode(new)):
             known[chunk] = np.asarray(ids, np.uint32).tobytes()

@@ -27,7 +27,7 @@ def texts():
              "é", "é", "日本", "🙂", "👩‍👩", "<|endoftext|>", "<s>", "12345", "Word", "word", "..", "!"]
     made = ["".join(draw.choices(marks, k=draw.randint(1, 40))) for _ in range(300)]
     long = " ".join(draw.choices(["many", "words.", "here", "ünd", "42"], k=30_000))
-    return [None, "", " ", "a" * 20_000, long, *made, *made[:5]]
+    return [None, "", " ", "a" * 20_000, "<|endoftext|>" * 5_000, long, *made, *made[:5]]
 
 
 def rows_and_ids(name):
@@ -53,7 +53,7 @@ def test_encode_and_decode(spark):
 
 def test_count_tokens(spark):
     _, rows, ids = rows_and_ids(BYTE_TOKENIZER)
-    rows += [(len(rows) + n, t) for n, t in enumerate(["<|endoftext|>" * 5_000, "don't", "x\n", "aab aaaa"])]
+    rows += [(len(rows) + n, t) for n, t in enumerate(["don't", "x\n", "aab aaaa"])]
     tokenizer = load_tokenizer(tokenizer_text(BYTE_TOKENIZER))
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_tokens string")
     definition = tokenizer_text(BYTE_TOKENIZER)
@@ -112,6 +112,14 @@ def test_packing(spark):
     assert packing.pack_documents(docs.where("false"), tokenizer_text(WORD_TOKENIZER), 1).count() == 0
 
 
+def test_texts_without_sentence_marks_leave_little_padding(spark):
+    docs = spark.createDataFrame([(n, "word " * 1_100) for n in range(100)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs.coalesce(1), tokenizer_text(WORD_TOKENIZER), 1).collect()
+    used = sum(r.length for r in pieces)
+    assert used == 100 * 1_101
+    assert 2048 * len({r.sequence_id for r in pieces}) < 1.05 * used
+
+
 def test_cuts_are_cheapest():
     """Against all chains of cuts over a few positions."""
     import numpy as np
