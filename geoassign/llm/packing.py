@@ -26,8 +26,8 @@ from .words import LARGE_SLICE_BYTES, text_slices
 
 SIZE = 2048
 SENTENCE_PENALTY = 4    # padding tokens that an uncut document is worth
-ANYWHERE_PENALTY = 64   # the same for an uncut sentence
-STEP = 64               # distance of possible cuts inside a longer sentence
+ANYWHERE_PENALTY = 32   # the same for an uncut sentence
+STEP = 32               # distance of possible cuts inside a longer sentence
 BLOCK_WINDOWS = 256     # cuts are settled for about so many windows at a time
 
 
