@@ -39,7 +39,7 @@ def token_bytes(spec: dict) -> dict[int, bytes]:
 class TrieEncoder:
     """Encodes words with a byte-level vocabulary and its ranked merges."""
 
-    MOST_NODES = 1_000_000  # then the trie starts afresh; results stay the same
+    MOST_NODES = 500_000  # then the trie starts afresh; results stay the same
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -52,10 +52,10 @@ class TrieEncoder:
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self.merges.setdefault((vocabulary[left], vocabulary[right]), (rank, vocabulary[left + right]))
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.clear()
 
     def clear(self) -> None:
+        self.pairs: dict[int, bool] = {}  # by left token << 32 | right token
         self.children: dict[int, int] = {}  # node by parent * 256 + byte
         self.last = [-1]       # last token of the prefix that ends at the node
         self.before = [-1]     # node where that token begins
@@ -73,12 +73,13 @@ class TrieEncoder:
 
     def stands(self, left: int, right: int) -> bool:
         """Whether the two tokens are how their joined bytes are encoded."""
-        known = self.pairs.get((left, right))
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             text = (self.token_bytes[left] if left >= 0 else b"") + self.token_bytes[right]
             want = [left, right] if left >= 0 else [right]
             known = self.merged([self.by_bytes[text[i:i + 1]] for i in range(len(text))]) == want
-            self.pairs[left, right] = known
+            self.pairs[pair] = known
         return known
 
     def encode(self, word: bytes) -> list[int]:
@@ -125,7 +126,7 @@ class _TextEncoder:
             "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = byte_letters()
-        self.ids = ChunkEncoder(split_before_blanks, self.encode_chunks, limit=400_000)
+        self.ids = ChunkEncoder(split_before_blanks, self.encode_chunks, limit=150_000)
 
     @classmethod
     def of(cls, definition: str) -> _TextEncoder:

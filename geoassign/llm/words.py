@@ -6,6 +6,7 @@ single text and not the size of a batch or partition.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -74,7 +75,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]],
-                 encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+                 encode: Callable[[list[str]], list[list[int]]], limit: int = 800_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -89,10 +90,11 @@ class ChunkEncoder:
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        known.update((c, older[c]) for c in distinct if c in older and c not in known)
-        new = [c for c in distinct if c not in known]
+        missing = [c for c in distinct if c not in known]
+        known.update((c, older[c]) for c in missing if c in older)
+        new = [c for c in missing if c not in older]
         for chunk, ids in zip(new, self.encode(new)):
-            known[chunk] = np.asarray(ids, np.uint32).tobytes()
+            known[chunk] = array("I", ids).tobytes()
         runs = [known[c] for c in distinct]
         run_lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
         values = np.frombuffer(b"".join(runs), np.uint32)
