@@ -7,6 +7,9 @@ and read again before the next one.  All but the last keep the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +18,36 @@ from geoassign.llm.queries import WORD_TOKENIZER, read_table, tokenizer_text, to
 from geoassign.session import new_folder
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Let a stage see only id and text by name, so that it can't meet or replace another column."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        hidden = {c: c if c in ("doc_id", "text") else f"document_column_{n}"
+                  for n, c in enumerate(docs.columns)}
+        kept = stage(spark, docs.toDF(*hidden.values()), folder)
+        return kept.select(*[F.col(name).alias(c) for c, name in hidden.items()])
+
+    return run_stage
+
+
+@keeping_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
     scored = toxicity_model(docs, read_table(spark, folder, "labels")).score(docs, "toxicity")
     return scored.where("toxicity < 0.5").select(*docs.columns)
 
 
+@keeping_columns
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return quality_rules.judge_quality(docs, docs.columns).where("kept").select(*docs.columns)
 
 
+@keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id."""
     text = F.sha2(F.coalesce("text", F.lit("")), 256)
@@ -40,7 +62,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
-    return personal_data.mask_personal_data(docs).withColumn(
+    mask = keeping_columns(lambda spark, docs, folder: personal_data.mask_personal_data(docs))
+    return mask(spark, docs, folder).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
