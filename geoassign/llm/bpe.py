@@ -47,18 +47,26 @@ class TrieEncoder:
         added = {t["id"] for t in spec["added_tokens"]}
         self.token_bytes = token_bytes(spec)
         self.by_bytes = {b: n for n, b in self.token_bytes.items() if n not in added}
-        self.longest = max(map(len, self.by_bytes))
+        self.beginnings = {b[:n] for b in self.by_bytes for n in range(1, len(b) + 1)}
         self.merges = {}
+        self.made_of: dict[int, tuple[int, int, int]] = {}  # rank, left and right part by token
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges.setdefault((vocabulary[left], vocabulary[right]), (rank, vocabulary[left + right]))
+            pair, token = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
+            if token in self.made_of:
+                raise ValueError("two merges make the same token")
+            self.merges[pair] = (rank, token)
+            self.made_of[token] = (rank, *pair)
+        self.whole: dict[int, bool] = {}
         self.clear()
 
     def clear(self) -> None:
         self.pairs: dict[int, bool] = {}  # by left token << 32 | right token
-        self.children: dict[int, int] = {}  # node by parent * 256 + byte
+        self.children: dict[int, int] = {}  # node by parent << 8 | byte
         self.last = [-1]       # last token of the prefix that ends at the node
         self.before = [-1]     # node where that token begins
+        self.reach = [0]       # where the longest end of the prefix starts that begins a token
+        self.word, self.path = b"", [0]  # the word encoded last and its nodes
 
     def merged(self, tokens: list[int]) -> list[int]:
         """Apply the merges to a short token list, best rank first."""
@@ -71,24 +79,60 @@ class TrieEncoder:
             tokens = tokens[:i] + [self.merges[tokens[i], tokens[i + 1]][1]] + tokens[i + 2:]
         return tokens
 
+    def is_whole(self, token: int) -> bool:
+        """Whether the token's bytes are encoded as that token."""
+        if token not in self.whole:
+            text = self.token_bytes[token]
+            self.whole[token] = self.merged(
+                [self.by_bytes[text[i:i + 1]] for i in range(len(text))]) == [token]
+        return self.whole[token]
+
+    def stays_apart(self, left: int, right: int) -> bool:
+        """Whether no merge reaches over the border of two tokens while they are made.
+
+        The merges are undone from the last one on.  The symbols at the border
+        would join if their merge ranks before those that use them up; of equal
+        ranks, the one further left comes first.
+        """
+        left_used = right_used = 1 << 60
+        single = (-1, 0, 0)
+        while True:
+            rank = self.merges.get((left, right), (1 << 60, 0))[0]
+            if rank < left_used and rank <= right_used and rank < 1 << 60:
+                return False
+            made_left, made_right = self.made_of.get(left, single), self.made_of.get(right, single)
+            if made_left[0] > made_right[0]:
+                left_used, left = made_left[0], made_left[2]
+            elif made_right[0] >= 0:
+                right_used, right = made_right[0], made_right[1]
+            else:
+                return True
+
     def stands(self, left: int, right: int) -> bool:
-        """Whether the two tokens are how their joined bytes are encoded."""
+        """Whether ``right`` may follow the encoded token ``left``, or begin a word after -1."""
+        if left < 0:
+            return self.is_whole(right)
         pair = left << 32 | right
         known = self.pairs.get(pair)
         if known is None:
-            text = (self.token_bytes[left] if left >= 0 else b"") + self.token_bytes[right]
-            want = [left, right] if left >= 0 else [right]
-            known = self.merged([self.by_bytes[text[i:i + 1]] for i in range(len(text))]) == want
-            self.pairs[pair] = known
+            known = self.pairs[pair] = self.is_whole(right) and self.stays_apart(left, right)
         return known
 
     def encode(self, word: bytes) -> list[int]:
-        children, last, before = self.children, self.last, self.before
-        node, path = 0, [0]
-        for end, byte in enumerate(word, 1):
+        children, last, before, reach = self.children, self.last, self.before, self.reach
+        # The path of the word before is kept as far as both are the same.
+        path, size = self.path, min(len(word), len(self.word))
+        differing = int.from_bytes(word[:size]) ^ int.from_bytes(self.word[:size])
+        shared = size - (differing.bit_length() + 7) // 8
+        del path[shared + 1:]
+        self.word, node = word, path[-1]
+        for end, byte in enumerate(word[shared:], shared + 1):
             below = children.get(node << 8 | byte)
             if below is None:
-                for start in range(max(0, end - self.longest), end):
+                first = reach[node]
+                while first < end and word[first:end] not in self.beginnings:
+                    first += 1
+                for start in range(first, end):
                     token = self.by_bytes.get(word[start:end])
                     if token is not None and self.stands(last[path[start]], token):
                         break
@@ -97,6 +141,7 @@ class TrieEncoder:
                 below = children[node << 8 | byte] = len(last)
                 last.append(token)
                 before.append(path[start])
+                reach.append(first)
             node = below
             path.append(node)
         tokens = []
@@ -182,14 +227,19 @@ class _ByteTable:
         return [data[a:b].decode("utf-8", errors="replace") for a, b in zip(ends, ends[1:])]
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """The rows of ``docs`` with ``token_ids``, the encoding of the whole ``text``.
 
-    Null texts count as empty and have no ids.  An existing column of that name
-    is replaced.
+    Null texts count as empty and have no ids.  With ``decoded``, a column of
+    that name holds the text that the ids give back; the worker that encodes
+    also decodes, so the ids aren't sent to another one.  Existing columns of
+    these names are replaced.
     """
-    docs = docs.drop("token_ids")
+    names = ["token_ids", "decoded"] if decoded else ["token_ids"]
+    docs = docs.drop(*names)
     schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    if decoded:
+        schema = schema.add("decoded", StringType())
 
     def encode(batches):
         encoder = _TextEncoder.of(tokenizer)
@@ -198,16 +248,25 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ids, counts = encoder.ids(part.column("text"))
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))
-                yield part.append_column("token_ids", lists)
+                part = part.append_column("token_ids", lists)
+                yield _with_decoded(part, _ByteTable.of(tokenizer)) if decoded else part
 
     return docs.mapInArrow(encode, schema)
 
 
+def _with_decoded(rows: pa.RecordBatch, table: _ByteTable) -> pa.RecordBatch:
+    lists = rows.column("token_ids")
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    ids = pc.fill_null(pc.list_flatten(lists), -1).to_numpy()
+    texts = pa.array(table.decode(ids, counts), pa.string())
+    return rows.append_column("decoded", pc.if_else(lists.is_valid(), texts, None))
+
+
 def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
     """The rows with ``decoded``, the text of their ``token_ids``; null ids give null.
 
     Byte sequences that are not UTF-8 become replacement characters; ids outside
-    the vocabulary are left out.
+    the vocabulary are left out.  An existing column of that name is replaced.
     """
     rows = rows.drop("decoded")
     schema = StructType([*rows.schema.fields, StructField("decoded", StringType())])
@@ -216,10 +275,6 @@ def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
         table = _ByteTable.of(tokenizer)
         for batch in batches:
             for part in row_slices(batch, pc.list_value_length(batch.column("token_ids"))):
-                lists = part.column("token_ids")
-                counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-                ids = pc.fill_null(pc.list_flatten(lists), -1).to_numpy()
-                texts = pa.array(table.decode(ids, counts), pa.string())
-                yield part.append_column("decoded", pc.if_else(lists.is_valid(), texts, None))
+                yield _with_decoded(part, table)
 
     return rows.mapInArrow(decode, schema)

@@ -102,8 +102,7 @@ def bpe_round_trip(spark: SparkSession, folder: str,
     """Digests of every document's token ids and of the text decoded from them."""
     definition = tokenizer_text(BYTE_TOKENIZER, tokenizer_dir)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, definition).drop("text")
-    return bpe.decode_ids(encoded, definition).select(
+    return bpe.encode_texts(docs, definition, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256)
