@@ -4,7 +4,7 @@ Two variable-order Markov models count the characters of URLs that rules allow
 and block.  Every run of five characters gets the difference of both models'
 log-likelihoods for its last character, smoothed from long contexts to short
 ones.  A URL's score is the mean over its characters; the threshold is where
-allowed and blocked URLs are told apart best.
+allowed and blocked URLs that the models haven't counted are told apart best.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ RUN = 5               # a character and the four before it
 SMOOTHING = 2.0       # how many observations a shorter context's estimate counts for
 ALPHABET = 256
 START = "\x02"        # stands before the first character
+CALIBRATION = 8       # one URL in so many sets the threshold and isn't counted by the models
+COMMON = 10_000       # runs that are at least one in so many characters are joined by broadcast
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,10 +60,16 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumns({"rule": name, "rule_verdict": verdict})
 
 
+def scored_text(url: Column) -> Column:
+    """What the language models read: host, path, query and fragment, or all of a URL without ``://``."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    return F.coalesce(F.when(url.contains("://"), F.concat(host_of(url), rest)).otherwise(url), F.lit(""))
+
+
 def _runs(text: Column) -> Column:
+    """Each character of a text with the ones before it, in time linear in its length."""
     padded = F.concat(F.lit(START * (RUN - 1)), text)
-    return F.when(F.length(text) > 0, F.transform(
-        F.sequence(F.lit(1), F.length(text)), lambda n: F.substring(padded, n, RUN)))
+    return F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{RUN}}}))."), 1)
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
@@ -105,32 +113,50 @@ def best_threshold(scores: list[tuple[float, int, int]]) -> float:
     return cut
 
 
+def mean_gains(cut: DataFrame, gains: DataFrame) -> DataFrame:
+    """(url_key, score): the mean gain of the runs of each URL.
+
+    Common runs would fill single tasks of a join.  At most ``COMMON`` runs can
+    be that common, so they are broadcast, and only the others are shuffled.
+    """
+    least = gains.agg(F.sum("n") / COMMON).first()[0] or 0.0
+    common = gains.where(F.col("n") >= least).select("run", "gain")
+    known = cut.join(F.broadcast(common), "run", "left").select("url_key", "run", "gain")
+    rare = known.where("gain is null").select("url_key", "run").join(
+        gains.where(F.col("n") < least).select("run", "gain"), "run")
+    return known.where("gain is not null").select("url_key", "gain").unionByName(
+        rare.select("url_key", "gain")).groupBy("url_key").agg(F.avg("gain").alias("score"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id") -> DataFrame:
     """(id, host, path, rule, score, verdict) for every row of ``pages``.
 
-    The longest fitting rule decides; else the language models do, by ``score``.
-    URLs that are null or lack ``://`` have an empty host and path and score 0,
-    which is compared with the threshold like any other.  Repeated rows stay.
+    The longest fitting rule decides; else the language models do, by ``score``,
+    which covers the whole URL with query and fragment.  URLs that are null or
+    lack ``://`` have an empty host and path.  Empty URLs score 0, which is
+    compared with the threshold like any other.  Repeated rows stay.
     """
+    text = scored_text(F.col("url"))
     rows = pages.select(F.col(id_col), host_of(F.col("url")).alias("host"),
-                        path_of(F.col("url")).alias("path"))
-    rows = materialize(apply_rules(rows, rules))
-    urls = rows.groupBy("host", "path").agg(
+                        path_of(F.col("url")).alias("path"), text.alias("text"))
+    rows = apply_rules(rows, rules).withColumn("url_key", F.sha2("text", 256))
+    urls = materialize(rows.groupBy("url_key").agg(
+        F.first("text").alias("text"),
         F.count_if(F.col("rule_verdict") == "allow").alias("allowed"),
-        F.count_if(F.col("rule_verdict") == "block").alias("blocked"))
-    text = F.concat("host", "path")
-    cut = urls.select("host", "path", "allowed", "blocked", F.explode(_runs(text)).alias("run"))
-    cut = materialize(cut)
-    gains = run_scores(cut.groupBy("run").agg(
-        F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")))
-    scored = materialize(cut.join(gains, "run").groupBy("host", "path", "allowed", "blocked").agg(
-        F.avg("gain").alias("score")))
+        F.count_if(F.col("rule_verdict") == "block").alias("blocked")))
+    calibrates = F.crc32("url_key") % CALIBRATION == 0
+    counted = [F.when(calibrates, 0).otherwise(F.col(c)).alias(c) for c in ("allowed", "blocked")]
+    cut = materialize(urls.select("url_key", *counted, F.explode(_runs(F.col("text"))).alias("run")))
+    runs = materialize(cut.groupBy("run").agg(
+        F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"), F.count("*").alias("n")))
+    gains = materialize(run_scores(runs).join(runs.select("run", "n"), "run"))
+    scored = materialize(mean_gains(cut, gains))
     # Scores lie within a few units of 0: hundredths give a short histogram at any size.
-    steps = scored.where("allowed + blocked > 0").groupBy(F.round("score", 2).alias("step")).agg(
-        F.sum("allowed"), F.sum("blocked")).collect()
+    steps = scored.join(urls.where(calibrates & (F.col("allowed") + F.col("blocked") > 0)), "url_key") \
+        .groupBy(F.round("score", 2).alias("step")).agg(F.sum("allowed"), F.sum("blocked")).collect()
     cut_at = best_threshold([tuple(r) for r in steps])
     score = F.coalesce("score", F.lit(0.0))
-    return rows.join(scored.select("host", "path", "score"), ["host", "path"], "left").select(
+    return rows.join(scored, "url_key", "left").select(
         id_col, "host", "path", "rule", score.alias("score"),
         F.coalesce("rule_verdict", F.when(score >= cut_at, "allow").otherwise("block"))
         .alias("verdict"))
