@@ -10,10 +10,10 @@ A page whose payload another page already holds is a revisit record without one.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 import zlib
 from datetime import datetime, timezone
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +28,7 @@ LEAST_REVISIT_BYTES = 1000
 SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4096
 PAGE = "urn:page:"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = ("record_id string, page_id long, url string, record_type string, refers_to long, "
           "digest string, segment int, total_bytes long, block binary")
@@ -68,6 +69,11 @@ def remove_chunks(body: bytes) -> bytes:
         at += size + 2
 
 
+def header_url(url: str) -> str:
+    """The URL as it is, but for blanks and control characters, which would end or break the field."""
+    return re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url)
+
+
 def page_records(page: dict, record_id: str, date: str):
     """The header fields and the block of each record of a page."""
     revisit = page["refers_to"] is not None
@@ -83,10 +89,11 @@ def page_records(page: dict, record_id: str, date: str):
                   "WARC-Record-ID": f"<{record_id}>" if first else f"<{record_id}.{number}>",
                   "WARC-Date": date}
         if page["url"] is not None:
-            fields["WARC-Target-URI"] = quote(page["url"], safe=":/?#[]@!$&'()*+,;=~")
+            fields["WARC-Target-URI"] = header_url(page["url"])
         if first:
             fields["WARC-Payload-Digest"] = f"sha1:{page['digest']}"
         if revisit:
+            fields["WARC-Profile"] = SAME_PAYLOAD
             fields["WARC-Refers-To"] = f"<{PAGE}{page['refers_to']}>"
         if len(parts) > 1:
             fields["WARC-Segment-Number"] = str(number)
@@ -144,7 +151,7 @@ def parse_records(file):
         fields = {}
         while (line := file.readline()).strip():
             name, _, value = line.decode().partition(":")
-            fields[name.strip().lower()] = value.strip()
+            fields[name.strip().lower()] = value.strip(" \r\n")
         size = int(fields["content-length"])
         block = file.read(size)
         if len(block) != size:

@@ -9,13 +9,14 @@ def test_round_trip(spark):
     long = "ä\r\n0\r\n\r\n" * 20_000
     html = {1: None, 2: "", 3: "short", 4: "short", 5: "x" * 1000, 6: "x" * 1000, 7: long, 8: long,
             9: "x" * 999, 10: "x" * 999, 11: "WARC/1.1\r\n\r\n"}
-    rows = [(n, f"http://a.b/{n}\nä", h, "z") for n, h in html.items()] + [(2, None, "", "z")]
+    rows = [(n, f"http://a.b/{n}%20x\nä?q=%C3%A4\u3000", h, "z") for n, h in html.items()] + [(2, None, "", "z")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
     path = new_folder(spark, "archive")
     found = read_archives(write_archives(pages, path), path).collect()
     assert sorted(r.page_id for r in found) == sorted([*html, 2])
     for r in found:
         payload = (html[r.page_id] or "").encode()
+        assert r.url in (f"http://a.b/{r.page_id}%20x%0Aä?q=%C3%A4\u3000", None)
         other = {5: 6, 7: 8}.get(r.page_id)
         assert r.refers_to == other and r.record_type == ("revisit" if other else "response")
         assert r.payload_bytes == len(payload) and r.digest == hashlib.sha1(payload).hexdigest()
