@@ -12,10 +12,11 @@ Plan, as one lazy DataFrame:
    rows.  Rows are a bag: every accepted line gives one output row.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_RADIUS_KM
@@ -25,22 +26,35 @@ from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.parse import parse_airport_lines, parse_block_lines, parse_request_lines
 from ..operators.prefix import locate
 from ..operators.spatial import nearest_within
+from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, read_table, table_path
+from ..sources.typed import typed_requests
 
 
 @dataclass
 class ParsedFeeds:
+    """The typed feeds.  Requests are typed when a plan first asks for them."""
+
     blocks: DataFrame
     airports: DataFrame
-    request_lines: DataFrame
+    type_requests: Callable[[], DataFrame]
 
     @classmethod
     def of(cls, blocks: DataFrame, airports: DataFrame, requests: DataFrame) -> "ParsedFeeds":
-        return cls(parse_block_lines(blocks), parse_airport_lines(airports), requests)
+        """Feeds given as rows; their typed requests are written to a table of their own."""
+        return cls(parse_block_lines(blocks), parse_airport_lines(airports),
+                   lambda: written(parse_request_lines(requests), "requests"))
+
+    @classmethod
+    def read(cls, spark: SparkSession, base_dir: str) -> "ParsedFeeds":
+        """Feeds read from their folder; typed requests are shared by all runs over the same files."""
+        return cls(parse_block_lines(read_table(spark, base_dir, BLOCKS)),
+                   parse_airport_lines(read_table(spark, base_dir, AIRPORTS)),
+                   lambda: typed_requests(spark, table_path(base_dir, REQUESTS)))
 
     @cached_property
     def requests(self) -> DataFrame:
-        """Typed requests without their lines, parsed once into a table that all plans read."""
-        return written(parse_request_lines(self.request_lines).drop("line"), "requests")
+        """Typed requests without their lines, from a table that all plans read."""
+        return self.type_requests().drop("line")
 
     def valid_requests(self) -> DataFrame:
         return self.requests.where(F.col("reject_reason").isNull())

@@ -15,7 +15,6 @@ from ..operators.coverage import greedy_hubs
 from ..operators.prefix import longest_prefix_match, prefix_matches as containing_blocks
 from ..operators.spatial import nearest_any_distance, radius_join
 from ..session import written
-from ..sources.feeds import read_feeds
 from .assign import ParsedFeeds, assign, geolocate
 
 
@@ -24,7 +23,7 @@ class AssignmentRun:
 
     def __init__(self, spark: SparkSession, base_dir: str, radius_km: float = DEFAULT_RADIUS_KM,
                  as_of=None):
-        self.feeds = ParsedFeeds.of(*read_feeds(spark, base_dir))
+        self.feeds = ParsedFeeds.read(spark, base_dir)
         self.network_dim, self.airport_dim = self.feeds.dimensions(as_of)
         self.radius_km = radius_km
 

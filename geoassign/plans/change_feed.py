@@ -19,7 +19,6 @@ from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.prefix import longest_prefix_match, prefix_matches
 from ..operators.spatial import nearest_within
 from ..session import folder_exists, new_folder, written
-from ..sources.feeds import read_feeds
 from .assign import ParsedFeeds
 
 ADDRESSES = "ip_long long, lat double, lon double, iata string"
@@ -117,8 +116,7 @@ class ChangeFeed:
 
 def assignment_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish at every block release and at the end of the feeds; return all changes."""
-    block_lines, airport_lines, request_lines = read_feeds(spark, base_dir)
-    feeds = ParsedFeeds.of(block_lines, airport_lines, request_lines)
+    feeds = ParsedFeeds.read(spark, base_dir)
     blocks = written(feeds.blocks.drop("line"), "blocks")
     airports = written(feeds.airports.drop("line"), "airports")
     releases = {r.t for r in blocks.select(F.unix_micros("release_ts").alias("t")).distinct().collect()}

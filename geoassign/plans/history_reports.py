@@ -14,7 +14,6 @@ from ..operators.versions import (
     release_times,
 )
 from ..session import materialize
-from ..sources.feeds import read_feeds
 from .assign import ParsedFeeds
 
 DRIFT_T1 = "2026-07-31 00:00:00"
@@ -25,7 +24,7 @@ class History:
     """Parsed feeds with block and airport versions, checkpointed once."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.feeds = ParsedFeeds.of(*read_feeds(spark, base_dir))
+        self.feeds = ParsedFeeds.read(spark, base_dir)
         self.blocks = materialize(block_versions(self.feeds.blocks))
         self.airports = materialize(airport_versions(self.feeds.airports))
 

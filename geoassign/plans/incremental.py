@@ -15,7 +15,7 @@ from ..functions.time import MICROS_PER_DAY
 from ..operators.parse import parse_request_lines
 from ..operators.ranges import RangeTable
 from ..session import folder_exists, new_folder
-from ..sources.feeds import REQUESTS, read_feeds, table_path
+from ..sources.feeds import REQUESTS, table_path
 from ..streaming.jobs import assign_rows, assignment_lookup
 from .assign import ParsedFeeds
 
@@ -81,7 +81,7 @@ def read_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def incremental_assign_nearest_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the daily job over every received day into new folders; return its output."""
-    feeds = ParsedFeeds.of(*read_feeds(spark, base_dir))
+    feeds = ParsedFeeds.read(spark, base_dir)
     network_dim, airport_dim = feeds.dimensions()
     lookup = assignment_lookup(network_dim, airport_dim)
     requests = spark.read.parquet(table_path(base_dir, REQUESTS))

@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_RADIUS_KM
 from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.parse import parse_airport_lines, parse_block_lines, parse_request_lines
-from ..session import new_folder, written
+from ..session import new_folder, scratch_tables
 from ..sources.feeds import AIRPORTS, BLOCKS, REQUESTS, table_path, text_lines, text_releases
 from ..sources.sinks import OutputExistsError, path_exists, write_assignments, write_table
+from ..sources.typed import typed_requests
 from .assign import assign
 
 ID_COLUMNS = {BLOCKS: "block_line_id", AIRPORTS: "airport_line_id", REQUESTS: "request_id"}
 
 
+def is_table(source: str | list[str]) -> bool:
+    return isinstance(source, str) and source.rstrip("/").endswith(".parquet")
+
+
 def read_feed(spark: SparkSession, source: str | list[str], feed: str) -> DataFrame:
     """A feed as a table: a Parquet path as is, any other path or list of paths as text lines.
 
     Text of blocks and airports is a release for each path in the list, the
     oldest first; a line in a later one corrects those before it.
     """
-    if isinstance(source, str) and source.rstrip("/").endswith(".parquet"):
+    if is_table(source):
         return spark.read.parquet(source)
     if feed == REQUESTS:
         no_time = F.lit(None).cast("timestamp")
@@ -81,27 +86,26 @@ def run_assignment_job(spark: SparkSession, block_path: str | list[str],
         network_dimension=f"{out}/network_dimension",
         airport_dimension=f"{out}/airport_dimension",
     )
-    reason = F.col("reject_reason")
-    requests = written(parse_request_lines(read_feed(spark, request_path, REQUESTS)).select(
-        "request_id", "uuid", "ip", "ip_long", F.when(reason.isNotNull(), F.col("line")).alias("line"),
-        reason), "requests")
-    rejects = (
-        _quarantine(blocks, "block_line_id", "block")
-        .unionByName(_quarantine(airports, "airport_line_id", "airport"))
-        .unionByName(_quarantine(requests, "request_id", "request"))
-    )
-    write_table(rejects, paths.rejects)
-    write_table(network_dimension(blocks), paths.network_dimension)
-    write_table(airport_dimension(airports), paths.airport_dimension)
-    network_dim = spark.read.parquet(paths.network_dimension)
-    airport_dim = spark.read.parquet(paths.airport_dimension)
-    valid = requests.where(reason.isNull()).select("request_id", "uuid", "ip", "ip_long")
-    # Addresses are matched once; rows in no block have no network.
-    matched = written(assign(valid, network_dim, airport_dim, radius_km, how="left").select(
-        *valid.columns, "network", "iata"), "matched")
-    write_table(matched.where("network is null").select(*valid.columns), paths.unlocated)
-    write_table(matched.where("network is not null").select("request_id", "uuid", "iata"),
-                paths.assignment_table)
+    with scratch_tables(spark) as keep:
+        requests = typed_requests(spark, request_path) if is_table(request_path) else keep(
+            parse_request_lines(read_feed(spark, request_path, REQUESTS)), "requests")
+        rejects = (
+            _quarantine(blocks, "block_line_id", "block")
+            .unionByName(_quarantine(airports, "airport_line_id", "airport"))
+            .unionByName(_quarantine(requests, "request_id", "request"))
+        )
+        write_table(rejects, paths.rejects)
+        write_table(network_dimension(blocks), paths.network_dimension)
+        write_table(airport_dimension(airports), paths.airport_dimension)
+        network_dim = spark.read.parquet(paths.network_dimension)
+        airport_dim = spark.read.parquet(paths.airport_dimension)
+        valid = requests.where("reject_reason is null").select("request_id", "uuid", "ip", "ip_long")
+        # Addresses are matched once; rows in no block have no network.
+        matched = keep(assign(valid, network_dim, airport_dim, radius_km, how="left").select(
+            *valid.columns, "network", "iata"), "matched")
+        write_table(matched.where("network is null").select(*valid.columns), paths.unlocated)
+        write_table(matched.where("network is not null").select("request_id", "uuid", "iata"),
+                    paths.assignment_table)
     write_assignments(spark.read.parquet(paths.assignment_table), paths.assignments)
     return paths
 

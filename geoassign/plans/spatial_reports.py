@@ -14,12 +14,11 @@ from ..operators.spatial import (
     rank_by_distance,
 )
 from ..session import written
-from ..sources.feeds import read_feeds
 from .assign import ParsedFeeds, block_airport_map as map_blocks
 
 
 def _dimensions(spark: SparkSession, base_dir: str):
-    return ParsedFeeds.of(*read_feeds(spark, base_dir)).dimensions()
+    return ParsedFeeds.read(spark, base_dir).dimensions()
 
 
 def _points(network_dim: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +76,22 @@ def written(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession):
+    """A function like ``written`` whose tables go when the block ends; plans on them must be done."""
+    folder = new_folder(spark, "scratch")
+
+    def keep(df, name: str):
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared checkpoint folder and continue from it.
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.assign import ParsedFeeds
 from ..session import new_folder
-from ..sources.feeds import REQUESTS, read_feeds, read_table
+from ..sources.feeds import REQUESTS, read_table
 from .jobs import (
     REQUEST_SCHEMA,
     assignment_lookup,
@@ -57,7 +57,7 @@ def replay(requests: DataFrame, start_job: Callable[[DataFrame], StreamingQuery]
 
 
 def _lookup(spark: SparkSession, base_dir: str):
-    return assignment_lookup(*ParsedFeeds.of(*read_feeds(spark, base_dir)).dimensions())
+    return assignment_lookup(*ParsedFeeds.read(spark, base_dir).dimensions())
 
 
 def dedupe_redelivered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
