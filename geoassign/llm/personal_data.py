@@ -4,8 +4,9 @@ Matches of the fixed patterns are seeds.  The two words before a seed form a
 lexical pattern.  Patterns and the number-like strings that follow them form a
 graph; a pattern is trusted by the share of personal data among those of its
 strings that are known or judged to be personal data or something else, and a
-string by the trust in the patterns it follows.  After a few rounds, strings that
-trusted patterns introduce are personal data too.
+string by the trust in the patterns it follows.  Strings that trusted patterns
+introduce are personal data too, and may make further patterns trusted: rounds go
+on until one finds nothing new.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .spans import let, matches
+from .spans import apart_from, gather, let, matches
 
 _LOCAL = "A-Za-z0-9._%+-"
 # Runs are matched possessively and from their beginning only: time stays linear in the text.
@@ -29,7 +30,8 @@ NUMBER_LIKE = (r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
                r"(?:[\x20./_-](?=[A-Za-z]{0,4}[0-9])[A-Za-z0-9]++)*+")
 LEAST_DIGITS = 5
 
-ROUNDS = 3
+_ORDER_MARK = bytearray(b"\0\0\xfe\xff")    # opens UTF-32 text and is no part of it
+
 LEAST_SUPPORT = 3      # different known strings that a trusted pattern introduces
 LEAST_TRUST = 0.8
 
@@ -93,7 +95,7 @@ def _seeds_of(kind: str) -> Column:
 
 def _only(kind: str, spans: Column) -> Column:
     """The spans of one kind by their start."""
-    return F.array_sort(F.filter(spans, lambda s: s.kind == kind))
+    return F.sort_array(F.filter(spans, lambda s: s.kind == kind))
 
 
 def _trusted_strings(edges: DataFrame) -> DataFrame:
@@ -104,7 +106,8 @@ def _trusted_strings(edges: DataFrame) -> DataFrame:
     """
     judged = edges.where("false").select(
         "value", F.lit("").alias("found_kind"), F.lit(0.0).alias("trust"))
-    for _ in range(ROUNDS):
+    n_found, n_before = 0, -1
+    while n_found > n_before:
         believed = edges.join(judged, "value", "left").select(
             "pattern", F.coalesce("kind", "found_kind").alias("kind"),
             F.when(F.col("kind").isNotNull(), 1.0)
@@ -127,6 +130,7 @@ def _trusted_strings(edges: DataFrame) -> DataFrame:
         judged = materialize(strings.where("n_patterns > 0").select(
             "value", F.when(F.col("trust") >= LEAST_TRUST, F.col("found_kind")).alias("found_kind"),
             "trust"))
+        n_found, n_before = judged.where("found_kind is not null").count(), n_found
     return judged.where("found_kind is not null").select("value", "found_kind")
 
 
@@ -153,8 +157,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     base = F.concat(*[_spans_of(kind) for kind in KINDS])
     texts = found.select("text_key", base.alias("base_spans"))
     seeds = found.select(F.explode(F.concat(*[_seeds_of(kind) for kind in KINDS])).alias("m")).select("m.*")
-    free = F.filter("candidates", lambda c: ~F.exists(
-        "base_spans", lambda b: (b.start < c.end) & (b.end > c.start)))
+    free = apart_from(F.col("candidates"), F.col("base_spans"))
     others = materialize(
         found.select("text_key", "candidates", base.alias("base_spans"))
         .select("text_key", F.explode(free).alias("m"))
@@ -183,20 +186,22 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     names = docs.columns
     found = find_personal_data(docs)
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(
-        s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-
-    def step(state, s):
-        fresh = s.start >= state.at
-        piece = F.concat(F.substring(F.col("text"), state.at + 1, s.start - state.at),
-                         F.lit("["), F.upper(s.kind), F.lit("]"))
-        return F.struct(F.greatest(state.at, s.end).alias("at"),
-                        F.when(fresh, F.concat(state.parts, F.array(piece)))
-                        .otherwise(state.parts).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(by_start, start, step, lambda state: F.concat(
-        F.array_join(state.parts, ""),
-        F.substring(F.col("text"), state.at + 1, F.length("text"))))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
+    length = F.length("text")
+    # The end of the text is the last piece, so that what stands before it is kept.
+    by_start = F.concat(
+        F.sort_array(F.transform("spans", lambda s: F.struct(
+            s.start.alias("start"), s.end.alias("end"), F.concat(F.lit("["), F.upper(s.kind), F.lit("]"))
+            .alias("label")))),
+        F.array(F.struct(length.alias("start"), length.alias("end"), F.lit("").alias("label"))))
+
+    def masked(wide):
+        """``wide`` has four bytes per character, so that any part is found at once."""
+        def step(state, s):
+            part = F.substring(wide, state.at * 4 + 1, (s.start - state.at) * 4)
+            piece = F.concat(F.decode(F.concat(F.lit(_ORDER_MARK), part), "UTF-32"), s.label)
+            return {"at": F.greatest(state.at, s.end)}, piece, s.start >= state.at
+
+        return F.array_join(gather(by_start, {"at": F.lit(0)}, "string", step), "")
+
+    text = F.when(F.size("spans") > 0, let(F.encode("text", "UTF-32"), masked)).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*names)

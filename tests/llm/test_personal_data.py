@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from geoassign.llm.personal_data import find_personal_data, mask_personal_data
 
@@ -85,6 +86,28 @@ def test_context_reaches_every_item_of_a_list(spark):
     assert masked[103] == "call me at " + ", ".join(["[PHONE]"] * 30)
 
 
+def test_discovery_follows_long_chains(spark):
+    # Numbers are made up for the test.  Each group of numbers is introduced by the context that
+    # the group before it makes trustworthy.
+    rows = [f"reach desk a +1 (200) 555-10{n:02d} today" for n in range(20)]
+    rows += [f"reach desk {this} 555-9{k}-10{n:02d} ; " * 40 + f"reach desk {following} 555-9{k}-10{n:02d} ."
+             for k, (this, following) in enumerate(zip("abcde", "bcdef")) for n in range(5)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in find_personal_data(docs).collect()}
+    assert found == {n: 1 if n < 20 else 41 for n in range(len(rows))}
+
+
+def test_texts_with_very_many_matches(spark):
+    # Addresses and numbers are made up for the test.
+    texts = ["é😀 " + " ".join(f"a{n}@b.com {n}-{n}55501" for n in range(50_000)), "\ufeffx a@b.com\ufeff"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    found = {r.doc_id: r for r in mask_personal_data(docs).collect()}
+    assert time.monotonic() - start < 60
+    assert found[0].text == re.sub(r"a\d+@b.com", "[EMAIL]", texts[0])
+    assert found[1].text == "\ufeffx [EMAIL]\ufeff"
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([(1, None, "x")] * 2, "doc_id long, text string, spans string")
     assert find_personal_data(docs).count() == 2
