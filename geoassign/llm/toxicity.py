@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 LABELLED_ROWS = 20_000     # at most so many labelled texts are learned from
-LEARNED_WORDS = 400        # and so many voters taken from them
 LEAST_CONTEXTS = 5         # different words before a learned word in toxic texts
 LEAST_SHARE = 0.7          # of a learned word's contexts that are in toxic texts
 LEAST_CORRELATION = 0.3    # weaker ones between voters count as chance
@@ -50,7 +49,8 @@ def _signals(text: Column, lexicon: list[str]) -> list[Column]:
 def learned_words(labelled: DataFrame) -> list[str]:
     """Words that stand almost only in toxic texts, after many different words.
 
-    Contexts count once however many copies of a text repeat them.
+    Contexts count once however many copies of a text repeat them.  All such words are
+    taken; their number is bounded by that of the labelled texts.
     """
     words = labelled.select("toxic", F.transform(F.array(_words(F.col("text"))), lambda w: F.transform(
         w, lambda x, n: F.struct(x.alias("word"), F.get(w, n - 1).alias("before"))))[0].alias("pairs"))
@@ -59,7 +59,7 @@ def learned_words(labelled: DataFrame) -> list[str]:
     found = contexts.groupBy("word").agg(F.sum("always").alias("toxic"), F.count("*").alias("n"))
     best = found.where((F.col("toxic") >= LEAST_CONTEXTS)
                        & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
-    return [r.word for r in best.orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect()]
+    return [r.word for r in best.orderBy("word").collect()]
 
 
 def posterior_labels(fires: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
