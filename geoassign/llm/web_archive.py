@@ -35,10 +35,10 @@ RECORD = ("record_id string, page_id long, url string, record_type string, refer
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
-    """(page_id, url, payload, digest, refers_to): ``refers_to`` is the page whose payload is kept.
+    """(page_id, url, payload, payload_bytes, digest, refers_to, shared).
 
     Of equal payloads of at least ``LEAST_REVISIT_BYTES``, the page with the
-    largest id keeps its own, and the others refer to it.
+    largest id keeps its own and is ``shared``; the others refer to that page.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
@@ -47,7 +47,8 @@ def with_originals(pages: DataFrame) -> DataFrame:
         F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     other = F.coalesce(F.col("page_id") < F.col("original"), F.col("original").isNotNull())
     return rows.join(kept, "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.when(other, F.col("original")).alias("refers_to"))
+        "page_id", "url", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), "digest",
+        F.when(other, F.col("original")).alias("refers_to"), F.col("original").isNotNull().alias("shared"))
 
 
 def add_chunks(payload: bytes) -> bytes:
@@ -75,11 +76,14 @@ def header_url(url: str) -> str:
 
 
 def page_records(page: dict, record_id: str, date: str):
-    """The header fields and the block of each record of a page."""
-    revisit = page["refers_to"] is not None
+    """The header fields and the block of each record of a page.
+
+    A page with ``target``, the name of the record that has its payload, is a revisit.
+    """
+    revisit = page.get("target") is not None
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if revisit:
-        block = http + b"Content-Length: %d\r\n\r\n" % len(page["payload"])
+        block = http + b"Content-Length: %d\r\n\r\n" % page["payload_bytes"]
     else:
         block = http + b"Transfer-Encoding: chunked\r\n\r\n" + add_chunks(page["payload"])
     parts = [block[n:n + SEGMENT_BYTES] for n in range(0, len(block), SEGMENT_BYTES)]
@@ -94,7 +98,7 @@ def page_records(page: dict, record_id: str, date: str):
             fields["WARC-Payload-Digest"] = f"sha1:{page['digest']}"
         if revisit:
             fields["WARC-Profile"] = SAME_PAYLOAD
-            fields["WARC-Refers-To"] = f"<{PAGE}{page['refers_to']}>"
+            fields["WARC-Refers-To"] = f"<{page['target']}>"
         if len(parts) > 1:
             fields["WARC-Segment-Number"] = str(number)
         if not first:
@@ -106,36 +110,63 @@ def page_records(page: dict, record_id: str, date: str):
         yield fields, part
 
 
-def write_archives(pages: DataFrame, path: str) -> DataFrame:
-    """Write all ``pages`` (page_id, url, html) under ``path``; returns the (file, records) written.
+def _write_records(pages: DataFrame, root: str, mark: str) -> DataFrame:
+    """Write ``pages`` as archives: a row (file, records) for each, and (digest, name) of shared records.
 
-    Null html is an empty payload; repeated and null ids have records like any
-    other.  Only files of task attempts that succeeded are listed.
+    ``mark`` sets the record names of this call apart from those of others.
     """
-    root = qualified(pages.sparkSession, path)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    def rows_of(files=(), records=(), digests=(), names=()):
+        size = len(files) or len(digests)
+        columns = [list(c) or [None] * size for c in (files, records, digests, names)]
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.string())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)], ["file", "records", "digest", "name"])
+
     def write(batches):
         store, folder = fs.FileSystem.from_uri(root)
         store.create_dir(folder, recursive=True)
         shard, count = TaskContext.get().partitionId(), 0
-        name = f"{shard:06d}-{uuid.uuid4().hex}.warc.gz"
+        name = f"{mark}{shard:06d}-{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(f"{folder}/{name}", compression=None) as file:
             for batch in batches:
+                shared = {}
                 for n in range(batch.num_rows):
                     page = {c: batch.column(c)[n].as_py() for c in batch.schema.names}
                     # The fragment sets repeated rows of a page apart.
                     own = "" if page["page_id"] is None else page["page_id"]
-                    for fields, block in page_records(page, f"{PAGE}{own}#{shard}.{count}", date):
+                    record_id = f"{PAGE}{own}#{mark}{shard}.{count}"
+                    for fields, block in page_records(page, record_id, date):
                         head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
                         record = b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
                         packer = zlib.compressobj(1, zlib.DEFLATED, 31)
                         file.write(packer.compress(record) + packer.flush())
+                    if page.get("shared"):
+                        shared[page["digest"]] = record_id
                     count += 1
+                if shared:
+                    yield rows_of(digests=shared.keys(), names=shared.values())
         if count:
-            yield pa.RecordBatch.from_pydict({"file": [name], "records": pa.array([count], pa.int64())})
+            yield rows_of(files=[name], records=[count])
 
-    return materialize(with_originals(pages).mapInArrow(write, "file string, records long"))
+    return materialize(pages.mapInArrow(write, "file string, records long, digest string, name string"))
+
+
+def write_archives(pages: DataFrame, path: str) -> DataFrame:
+    """Write all ``pages`` (page_id, url, html) under ``path``; returns the (file, records) written.
+
+    Pages with a payload come first; revisits then name the record that holds
+    theirs.  Null html is an empty payload; repeated and null ids have records
+    like any other.  Only files of task attempts that succeeded are listed.
+    """
+    root = qualified(pages.sparkSession, path)
+    rows = with_originals(pages)
+    responses = _write_records(rows.where("refers_to is null").drop("refers_to"), root, "p")
+    targets = responses.where("digest is not null").groupBy("digest").agg(F.min("name").alias("target"))
+    revisits = _write_records(rows.where("refers_to is not null").select(
+        "page_id", "url", "payload_bytes", "digest").join(targets, "digest"), root, "r")
+    return responses.unionByName(revisits).where("file is not null").select("file", "records")
 
 
 def parse_records(file):

@@ -1,6 +1,7 @@
+import gzip
 import hashlib
 
-from geoassign.llm.web_archive import read_archives, write_archives
+from geoassign.llm.web_archive import parse_records, read_archives, write_archives
 from geoassign.session import new_folder
 
 
@@ -12,7 +13,16 @@ def test_round_trip(spark):
     rows = [(n, f"http://a.b/{n}%20x\nä?q=%C3%A4\u3000", h, "z") for n, h in html.items()] + [(2, None, "", "z")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
     path = new_folder(spark, "archive")
-    found = read_archives(write_archives(pages, path), path).collect()
+    files = write_archives(pages, path)
+    kinds, targets = {}, []
+    for row in files.collect():
+        with gzip.open(f"{path.removeprefix('file:')}/{row.file}") as file:
+            for fields, _ in parse_records(file):
+                assert fields["warc-record-id"] not in kinds
+                kinds[fields["warc-record-id"]] = fields["warc-type"]
+                targets += [fields["warc-refers-to"]] if "warc-refers-to" in fields else []
+    assert [kinds[t] for t in targets] == ["response"] * 2
+    found = read_archives(files, path).collect()
     assert sorted(r.page_id for r in found) == sorted([*html, 2])
     for r in found:
         payload = (html[r.page_id] or "").encode()
