@@ -42,12 +42,13 @@ def with_originals(pages: DataFrame) -> DataFrame:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
+                        F.octet_length(payload).cast("long").alias("payload_bytes"),
                         F.sha1(payload).alias("digest"))
-    kept = rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(
+    kept = rows.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     other = F.coalesce(F.col("page_id") < F.col("original"), F.col("original").isNotNull())
     return rows.join(kept, "digest", "left").select(
-        "page_id", "url", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), "digest",
+        "page_id", "url", "payload", "payload_bytes", "digest",
         F.when(other, F.col("original")).alias("refers_to"), F.col("original").isNotNull().alias("shared"))
 
 
