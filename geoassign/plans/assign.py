@@ -42,7 +42,7 @@ class ParsedFeeds:
     def of(cls, blocks: DataFrame, airports: DataFrame, requests: DataFrame) -> "ParsedFeeds":
         """Feeds given as rows; their typed requests are written to a table of their own."""
         return cls(parse_block_lines(blocks), parse_airport_lines(airports),
-                   lambda: written(parse_request_lines(requests), "requests"))
+                   lambda: written(parse_request_lines(requests).drop("line"), "requests"))
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> "ParsedFeeds":
