@@ -1,26 +1,26 @@
 """Exact search for the vectors with the largest inner products.
 
-Candidates are grouped into buckets of similar length.  The longest bucket gives
-every query a first threshold.  In each other bucket the threshold, divided by
-the query's and the bucket's length, is the least cosine that still matters:
-above 1 the bucket is skipped; if it is high, only candidates whose value at
-the query's strongest coordinate can reach it are verified; else candidates
-long enough are.  Queries travel in blocks.
+The vectors are dealt out over groups that fit in a task, and every query visits
+each group once; vectors never travel for a query.  Within a group, candidates
+lie in buckets of similar length, longest first.  The longest bucket gives every
+query a first threshold.  In each other bucket the threshold, divided by the
+query's and the bucket's length, is the least cosine that still matters: above 1
+the bucket is skipped; if it is high, only candidates whose value at the query's
+strongest coordinate can reach it are verified; else candidates long enough are,
+for many queries at once.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import materialize
-
 BUCKET_ROWS = 8192
-QUERY_BLOCK = 512
+QUERY_BLOCK = 256
+GROUP_VALUES = 16_000_000  # numbers in the vectors of a group: 128 MB
 HIGH_COSINE = 0.8
 FOUND = "query_id long, vec_id long, score double"
 
@@ -33,11 +33,11 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col("id").isNotNull() & F.col("v").isNotNull() & finite)
 
 
-def _matrix(rows: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of equal width, shorter ones filled up with zeros."""
-    out = np.zeros((len(rows), width))
+def _matrix(rows: pa.ListArray, width: int = 0) -> np.ndarray:
+    """The vectors as rows of equal width, ``width`` at least, shorter ones filled up with zeros."""
     lengths = rows.value_lengths().to_numpy()
-    out[np.arange(width) < lengths[:, None]] = rows.flatten().to_numpy()
+    out = np.zeros((len(rows), max(width, lengths.max(initial=0))))
+    out[np.arange(out.shape[1]) < lengths[:, None]] = rows.flatten().to_numpy()
     return out
 
 
@@ -60,44 +60,101 @@ def survivors(query: np.ndarray, least: float, bucket: np.ndarray, lengths: np.n
     return np.flatnonzero(bucket[:, at] * np.sign(query[at]) >= low * lengths)
 
 
-def search_bucket(ids: np.ndarray, bucket: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                  least: np.ndarray, k: int) -> pa.RecordBatch:
-    """The up to ``k`` best candidates of a bucket for each query, the query's own id left out."""
-    lengths = np.sqrt((bucket * bucket).sum(axis=1))
-    found = [[], [], []]
-    for query_id, query, bound in zip(query_ids, queries, least):
-        rest = survivors(query, bound, bucket, lengths)
-        rest = rest[ids[rest] != query_id]
-        scores = bucket[rest] @ query
-        if len(rest) > k:
-            good = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-            rest, scores = rest[good], scores[good]
-        best = np.lexsort((ids[rest], -scores))[:k]
-        found[0].append(np.full(len(best), query_id))
-        found[1].append(ids[rest[best]])
-        found[2].append(scores[best])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found],
-                                      ["query_id", "vec_id", "score"])
-
-
-def _search(pairs: DataFrame, k: int) -> DataFrame:
-    def search(batches):
-        for batch in batches:
-            for n in range(batch.num_rows):
-                row = {c: batch.column(c)[n].values for c in batch.schema.names
-                       if pa.types.is_list(batch.column(c).type)}
-                width = max(pc.max(row[c].value_lengths()).as_py() for c in ("vectors", "queries"))
-                yield search_bucket(
-                    row["ids"].to_numpy(), _matrix(row["vectors"], width),
-                    row["query_ids"].to_numpy(), _matrix(row["queries"], width),
-                    row["least"].to_numpy(), k)
+def _largest(scores: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of scores of ``least`` or more; of many in a row, the ``k`` best, ties from the left."""
+    good = scores >= least[:, None]
+    many = np.flatnonzero(np.count_nonzero(good, axis=1) > 4 * k)
+    if len(many):
+        rows = scores[many]
+        bound = np.partition(rows, rows.shape[1] - k, axis=1)[:, rows.shape[1] - k, None]
+        ties = rows == bound
+        good[many] = (rows > bound) | (ties & (np.cumsum(ties, axis=1) <= k))
+    return np.nonzero(good)
 
-    return pairs.mapInArrow(search, FOUND)
 
+def search_bucket(ids: np.ndarray, bucket: np.ndarray, lengths: np.ndarray, queries: np.ndarray,
+                  least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(position of the query, id, score): the ``k`` best candidates of each query, and some others.
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    Candidates below a query's ``least`` score may be left out.  Ids ascend.
+    """
+    sizes = np.sqrt((queries * queries).sum(axis=1))
+    slack = 1 - 1e-9
+    with np.errstate(divide="ignore", invalid="ignore"):
+        needed = np.where(least > 0, least / sizes * slack, 0.0)  # length of a candidate
+        cosine = np.where(least > 0, needed / lengths.max(), 0.0)
+    found = []
+    for n in np.flatnonzero((cosine >= HIGH_COSINE) & (cosine <= 1)):
+        rest = survivors(queries[n], least[n], bucket, lengths)
+        _, at = _largest((bucket[rest] @ queries[n])[None], least[n:n + 1], k)
+        rest = rest[at]
+        found.append((np.full(len(rest), n), ids[rest], bucket[rest] @ queries[n]))
+    others = np.flatnonzero(cosine < HIGH_COSINE)
+    if len(others):
+        long = lengths >= needed[others].min()
+        if not long.all():
+            ids, bucket = ids[long], bucket[long]
+        scores = queries[others] @ bucket.T
+        row, at = _largest(scores, least[others], k)
+        found.append((others[row], ids[at], scores[row, at]))
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else _NOTHING
+
+
+_NOTHING = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
+
+class _Group:
+    """The vectors of a task in buckets of similar length, longest first."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        order = np.argsort(-lengths, kind="stable")
+        self.width, self.buckets = vectors.shape[1], []
+        for start in range(0, len(ids), BUCKET_ROWS):
+            rows = order[start:start + BUCKET_ROWS]
+            rows = rows[np.argsort(ids[rows])]
+            self.buckets.append((ids[rows], vectors[rows], lengths[rows]))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
+        """The up to ``k`` best vectors of the group for each query, the query's own id left out."""
+        least, best = np.full(len(queries), -np.inf), _NOTHING
+        for ids, bucket, lengths in self.buckets:
+            found = search_bucket(ids, bucket, lengths, queries, least, k + 1)
+            other = found[1] != query_ids[found[0]]
+            n, vec, score = (np.concatenate([b, f[other]]) for b, f in zip(best, found))
+            order = np.lexsort((vec, -score, n))
+            n = n[order]
+            place = np.arange(len(n)) - np.searchsorted(n, n)
+            best = n[place < k], vec[order][place < k], score[order][place < k]
+            full = place == k - 1
+            least[n[full]] = score[order][full]
+        return pa.RecordBatch.from_arrays([pa.array(query_ids[best[0]]), *map(pa.array, best[1:])],
+                                          ["query_id", "vec_id", "score"])
+
+
+def _search(rows: DataFrame, k: int) -> DataFrame:
+    """Search partitions that hold a group's vectors and then the queries."""
+    def search(batches):
+        ids, vectors, group = [], [], None
+        for batch in batches:
+            asked = batch.column("asked").to_numpy(zero_copy_only=False)
+            first = int(np.count_nonzero(~asked))
+            if first:
+                ids.append(batch.column("id")[:first].to_numpy())
+                vectors.append(_matrix(batch.column("v")[:first]))
+            if first == batch.num_rows or not ids and group is None:
+                continue
+            if group is None:
+                width = max(v.shape[1] for v in vectors)
+                group = _Group(np.concatenate(ids), np.concatenate(
+                    [np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in vectors]))
+                ids = vectors = None
+            for start in range(first, batch.num_rows, QUERY_BLOCK):
+                part = batch.slice(start, QUERY_BLOCK)
+                yield group.search(part.column("id").to_numpy(),
+                                   _matrix(part.column("v"), group.width)[:, :group.width], k)
+
+    return rows.mapInArrow(search, FOUND)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -108,53 +165,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     null or hold null or non-finite numbers take no part; shorter ones count as
     filled up with zeros.  Of rows with the same id, one with the longest vector counts.
     """
-    spark = vectors.sparkSession
-
     def distinct(rows):
         length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda t, x: t + x * x))
         return usable(rows, id_col, vector_col).groupBy("id").agg(
-            F.max(F.struct(length.alias("length"), "v")).alias("m")).select("id", "m.length", "m.v")
-
-    rows = materialize(distinct(vectors))
-    total = rows.count()
-    buckets = max(1, -(-total // BUCKET_ROWS))
-    # Length quantiles bound the buckets; equal lengths are dealt over several by id.
-    cuts = rows.stat.approxQuantile("length", [n / buckets for n in range(1, buckets)], 0.002) \
-        if buckets > 1 else []
-    bounds = F.array(*map(F.lit, sorted(set(cuts)))) if cuts else F.array().cast("array<double>")
-    level = F.size(F.filter(bounds, lambda b: b < F.col("length")))
-    levelled = rows.withColumn("level", level)
-    sizes = {r.level: r["count"] for r in levelled.groupBy("level").count().collect()}
-    if not sizes:
-        return _best(spark.createDataFrame([], FOUND), k).select("query_id", "rank", "vec_id", "score")
-    shares = F.create_map(*[F.lit(x) for lv, n in sizes.items() for x in (lv, -(-n // BUCKET_ROWS))])
-    packed = materialize(
-        levelled.withColumn("share", F.pmod(F.xxhash64("id"), F.element_at(shares, F.col("level"))))
-        .groupBy("level", "share").agg(F.collect_list("id").alias("ids"),
-                                       F.collect_list("v").alias("vectors")))
-    top = max(sizes)
-
-    asked = distinct(queries)
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-
-    def in_blocks(rows):
-        return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block").agg(
-            F.collect_list("id").alias("query_ids"), F.collect_list("v").alias("queries"),
-            F.collect_list("least").alias("least"))
-
-    def against(rows, chosen):
-        """Each block of queries beside each chosen bucket."""
-        keys = chosen.select("level", "share").collect()
-        if not keys:
-            return spark.createDataFrame([], FOUND)
-        each = F.explode(F.array(*[F.struct(F.lit(r.level).alias("level"), F.lit(r.share).alias("share"))
-                                   for r in keys])).alias("b")
-        pairs = in_blocks(rows).select("*", each).select("*", "b.*").drop("b")
-        return _search(pairs.join(chosen, ["level", "share"]).repartition("level", "share", "block"), k)
-
-    longest = packed.where(F.col("level") == top)
-    first = materialize(_best(against(asked.withColumn("least", F.lit(0.0) - float("inf")), longest), k))
-    bound = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
-    rest = asked.join(bound, "id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
-    others = against(rest, packed.where(F.col("level") < top))
-    return _best(first.drop("rank").unionByName(others), k).select("query_id", "rank", "vec_id", "score")
+            F.max(F.struct(length.alias("length"), "v")).alias("m")).select("id", "m.v")
+
+    values = vectors.agg(F.sum(F.greatest(F.size(vector_col), F.lit(0)))).first()[0] or 0
+    groups = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-values // GROUP_VALUES))
+    dealt = distinct(vectors).select(
+        F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group"), F.lit(False).alias("asked"), "id", "v")
+    everywhere = distinct(queries).select(
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(True).alias("asked"), "id", "v")
+    found = _search(dealt.unionByName(everywhere).repartitionById(groups, "group")
+                    .sortWithinPartitions("asked"), k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")

@@ -20,3 +20,14 @@ def test_equals_brute_force(spark, monkeypatch):
                       key=lambda x: (-x[1], x[0]))[:5] for q in range(0, 400, 10)}
     assert found == want
     assert vector_search.top_products(table.where("false"), queries).count() == 0
+
+
+def test_queries_travel_and_vectors_are_sent_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    sent, search = [], vector_search._search
+    monkeypatch.setattr(vector_search, "_search", lambda rows, k: sent.append(rows) or search(rows, k))
+    table = spark.range(400).selectExpr("id AS vec_id", "array(double(id % 20), double(id % 7)) AS embedding")
+    assert vector_search.top_products(table, table.where("vec_id % 4 = 0")).count() == 500
+    vectors = [r.id for rows in sent for r in rows.where("NOT asked").select("id").collect()]
+    assert sorted(vectors) == list(range(400))
