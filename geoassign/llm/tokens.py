@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ import pyarrow.compute as pc
 
 from .words import ChunkEncoder, filled, split_words
 
+# The library's result for a chunk holds much more than its ids, so few are kept at a time.
+ENCODED_AT_ONCE = 5_000
+
 # A blank that is not alone between two other characters, or the cut mark itself.
 _UNEVEN_BLANKS = r"(^|[\s\p{Z}\x{85}\x1c-\x1f]) | ([\s\p{Z}\x{85}\x1c-\x1f]|$)|\x00"
 _SINGLE_BLANK = re.compile(r"(?<=\S)(?= \S)")
@@ -70,12 +74,14 @@ def _encoder(definition: str, kind: str) -> ChunkEncoder:
     if key not in _encoders:
         tokenizer = load_tokenizer(definition)
 
-        def encode(chunks: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        def encode(chunks: list[str]) -> Iterator[list[int]]:
+            for start in range(0, len(chunks), ENCODED_AT_ONCE):
+                run = chunks[start:start + ENCODED_AT_ONCE]
+                for encoding in tokenizer.encode_batch_fast(run, add_special_tokens=False):
+                    yield encoding.ids
 
-        _encoders[key] = ChunkEncoder(
-            split_words if kind == "words" else split_before_blanks, encode
-        )
+        _encoders[key] = (ChunkEncoder(split_words, encode, limit=100_000) if kind == "words"
+                          else ChunkEncoder(split_before_blanks, encode))
     return _encoders[key]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType
 
 from geoassign.llm import bpe, packing, token_counts, token_files
 from geoassign.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_text
-from geoassign.llm.tokens import load_tokenizer
+from geoassign.llm.tokens import load_tokenizer, word_encoder
 from geoassign.session import new_folder
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
@@ -112,6 +112,13 @@ def test_packing(spark):
     assert packing.pack_documents(docs.where("false"), tokenizer_text(WORD_TOKENIZER), 1).count() == 0
 
 
+def test_rare_words_do_not_pile_up_in_memory():
+    encode = word_encoder(tokenizer_text(WORD_TOKENIZER))
+    for n in range(4):
+        encode(pa.array([" ".join(f"{n}x{i}" for i in range(110_000))]))
+    assert len(encode.known) + len(encode.older) < 330_000
+
+
 def test_texts_without_sentence_marks_leave_little_padding(spark):
     docs = spark.createDataFrame([(n, "word " * 1_100) for n in range(100)], "doc_id long, text string")
     pieces = packing.pack_documents(docs.coalesce(1), tokenizer_text(WORD_TOKENIZER), 1).collect()
