@@ -2,14 +2,18 @@
 
 The last token of an encoded prefix follows from shorter prefixes: it is the
 one vocabulary entry that ends the prefix and stands unmerged beside the last
-token of what comes before it.  Distinct words are kept in a trie whose nodes
-hold that last token, so a prefix that many words share is encoded once.
+token of what comes before it.  Distinct words form a trie whose nodes hold that
+last token, so a prefix that many words share is encoded once.  Short words are
+encoded together, long ones one after the other.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from .prefix_encoder import PrefixEncoder
 from .tokens import load_tokenizer, split_before_blanks
 from .words import ChunkEncoder, gather_runs, row_slices, starts_of, text_slices
 
+SHORT_WORD = 64  # bytes
+
+# A chunk of western letters, digits and marks, and how the tokenizer cuts it.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u017f"
+_PLAIN = re.compile(f" ?[!-~{_LETTERS}]+")
+_PLAIN_WORDS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^ 0-9{_LETTERS}]+")
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte."""
@@ -37,7 +49,7 @@ def token_bytes(spec: dict) -> dict[int, bytes]:
 
 
 class TrieEncoder:
-    """Encodes words with a byte-level vocabulary and its ranked merges."""
+    """Encodes words of any length with a byte-level vocabulary and its ranked merges."""
 
     MOST_NODES = 500_000  # then the trie starts afresh; results stay the same
 
@@ -164,9 +176,15 @@ class _TextEncoder:
     known: dict[str, _TextEncoder] = {}
 
     def __init__(self, definition: str):
-        self.trie = TrieEncoder(definition)
+        self.definition = definition
+        spec = json.loads(definition)
+        vocabulary = spec["model"]["vocab"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         tokenizer = load_tokenizer(definition)
         self.added = {t.content: n for n, t in tokenizer.get_added_tokens_decoder().items()}
+        added = set(self.added.values())
+        self.short = PrefixEncoder({b: n for n, b in token_bytes(spec).items() if n not in added},
+                                   [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self.added_pattern = re.compile(
             "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -179,7 +197,13 @@ class _TextEncoder:
             cls.known[definition] = cls(definition)
         return cls.known[definition]
 
+    @cached_property
+    def long(self) -> TrieEncoder:
+        return TrieEncoder(self.definition)
+
     def words(self, text: str) -> list[bytes]:
+        if _PLAIN.fullmatch(text):
+            return [word.encode() for word in _PLAIN_WORDS.findall(text)]
         letters = self.letters
         return [bytes([letters[c] for c in word]) for word, _ in self.cut(text)] if text else []
 
@@ -191,12 +215,21 @@ class _TextEncoder:
             at = token.end()
         return pieces + self.words(chunk[at:])
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+        """The ids of each chunk, as the bytes of 32-bit integers."""
         cut = [self.pieces(chunk) for chunk in chunks]
-        words = [p for pieces in cut for p in pieces if isinstance(p, bytes)]
-        encoded = iter(self.trie.encode_words(words))
-        return [[t for p in pieces for t in (next(encoded) if isinstance(p, bytes) else [p])]
-                for pieces in cut]
+        distinct = {piece for pieces in cut for piece in pieces}
+        encoded = {n: array("I", [n]).tobytes() for n in distinct if isinstance(n, int)}
+        words = sorted(distinct - encoded.keys())
+        short = [word for word in words if len(word) <= SHORT_WORD]
+        ids, counts = self.short.encode(short)
+        data, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+        encoded.update((word, data[a:b]) for word, a, b in zip(short, [0, *ends], ends))
+        if len(short) < len(words):
+            long = [word for word in words if len(word) > SHORT_WORD]
+            encoded.update((word, array("I", ids).tobytes())
+                           for word, ids in zip(long, self.long.encode_words(long)))
+        return (b"".join([encoded[piece] for piece in pieces]) for pieces in cut)
 
 
 class _ByteTable:

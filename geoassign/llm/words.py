@@ -68,14 +68,15 @@ class ChunkEncoder:
     """Token ids of many texts, encoding each distinct chunk of text once.
 
     ``split`` cuts texts into chunks whose encodings only need to be joined;
-    ``encode`` gives the ids of each of a list of distinct chunks.  Ids of chunks seen
+    ``encode`` gives the ids of each of a list of distinct chunks, as integers or
+    as the bytes of 32-bit ones.  Ids of chunks seen
     before are kept.  After ``limit`` chunks a new store begins, and the old one
     stays until that is full too, so that frequent chunks carry over; this
     changes the time taken and not the result.
     """
 
     def __init__(self, split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]],
-                 encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000):
+                 encode: Callable[[list[str]], Iterable[list[int] | bytes]], limit: int = 800_000):
         self.split, self.encode, self.limit = split, encode, limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}

@@ -51,6 +51,18 @@ def test_encode_and_decode(spark):
     assert bpe.encode_texts(docs.where("false"), definition).count() == 0
 
 
+def test_short_words_are_encoded_together():
+    """Made-up words of few letters, where merges overlap, and of any bytes, against the encoder of long words."""
+    definition = tokenizer_text(BYTE_TOKENIZER)
+    draw = random.Random(5)
+    words = {bytes(draw.choices(letters, k=draw.randint(1, 20)))
+             for letters in (b"ab", b" ethrn", b"=-", range(256)) for _ in range(500)}
+    encoder, words = bpe._TextEncoder.of(definition), sorted(words)
+    ids, counts = encoder.short.encode(words)
+    ends = counts.cumsum()
+    assert [ids[e - n:e].tolist() for e, n in zip(ends, counts)] == encoder.long.encode_words(words)
+
+
 def test_count_tokens(spark):
     _, rows, ids = rows_and_ids(BYTE_TOKENIZER)
     rows += [(len(rows) + n, t) for n, t in enumerate(["don't", "x\n", "aab aaaa"])]
