@@ -87,7 +87,7 @@ class ChunkEncoder:
         if not len(chunks):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
