@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import deque
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,9 +90,10 @@ def candidate_cuts(ids: np.ndarray, document_ends: np.ndarray, is_end: np.ndarra
     return positions, penalty[positions]
 
 
-def sentence_ends(tokenizer) -> np.ndarray:
-    """By token id, whether the token ends a sentence."""
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+@lru_cache(maxsize=4)
+def sentence_ends(definition: str) -> np.ndarray:
+    """By token id, whether the token ends a sentence; kept per Python worker."""
+    vocabulary = load_tokenizer(definition).get_vocab(with_added_tokens=True)
     ends = np.zeros(max(vocabulary.values()) + 1, bool)
     for token, number in vocabulary.items():
         if re.fullmatch(r"[.!?]+(</w>)?", token):
@@ -119,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZ
 
     def pack(batches):
         encode = word_encoder(tokenizer)
-        is_end = sentence_ends(load_tokenizer(tokenizer))
+        is_end = sentence_ends(tokenizer)
         stream = _Stream(size, is_end, TaskContext.get().partitionId() << 33, schema, with_ids)
         for batch in batches:
             for part in text_slices(batch, limit=LARGE_SLICE_BYTES):

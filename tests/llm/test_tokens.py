@@ -164,3 +164,9 @@ def test_cuts_are_cheapest():
         chains = [[p for n, p in enumerate(places[1:-1]) if mask >> n & 1] + places[-1:] for mask in range(64)]
         found = packing.choose_cuts(np.array(places), np.array(extra), 8, 12)
         assert cost(found) == min(map(cost, chains))
+
+
+def test_sentence_ends_are_worked_out_once():
+    definition = tokenizer_text(WORD_TOKENIZER)
+    assert packing.sentence_ends(definition) is packing.sentence_ends(definition)
+    assert packing.sentence_ends(definition).any()
