@@ -86,18 +86,15 @@ def coverage_by_octet(dim: DataFrame) -> DataFrame:
 
 
 def _elementary_pieces(dim: DataFrame) -> DataFrame:
-    """The address space cut at every block edge, each piece with its position."""
+    """The address space cut at every block edge: where each piece starts, and its position.
+
+    A piece ends where the next one starts; the last one ends with the address space.
+    """
     edges = dim.select(F.col("network").alias("first_address")).unionByName(
         dim.select((last_address(F.col("network"), F.col("prefix_len")) + 1).alias("first_address"))
     ).where(F.col("first_address") <= FULL_RANGE_END).distinct()
-    bucket = F.shiftright(F.col("first_address"), 16)
-    pieces = with_next(edges, "first_address", bucket, ["first_address"])
-    pieces = pieces.select(
-        "first_address",
-        F.coalesce(F.col("next_first_address") - 1, F.lit(FULL_RANGE_END)).alias("last_address"),
-    )
-    located = longest_prefix_match(pieces.select(F.col("first_address").alias("ip_long")), dim)
-    return pieces.join(
+    located = longest_prefix_match(edges.select(F.col("first_address").alias("ip_long")), dim)
+    return edges.join(
         located.select(F.col("ip_long").alias("first_address"), "lat", "lon"), "first_address", "left"
     )
 
@@ -105,35 +102,18 @@ def _elementary_pieces(dim: DataFrame) -> DataFrame:
 def flatten_ranges(dim: DataFrame) -> DataFrame:
     """Disjoint maximal address ranges that share one longest-prefix position.
 
-    Pieces without a block are dropped; consecutive pieces with equal
-    positions are merged, so neighbouring rows always differ or leave a gap.
+    Only pieces whose position differs from the piece before start a range, and
+    it ends where the next such piece starts.  Those in no block are dropped last,
+    since they end the range before them.
     """
-    pieces = _elementary_pieces(dim)
     bucket = F.shiftright(F.col("first_address"), 16)
-    with_prev = with_next(pieces, "first_address", bucket, ["lat", "lon", "last_address"], "prev")
-    with_both = with_next(with_prev, "first_address", bucket, ["lat", "lon", "first_address"], "next")
-
-    def same(side):
-        return (
-            F.col(f"{side}_lat").isNotNull()
-            & (F.col(f"{side}_lat") == F.col("lat"))
-            & (F.col(f"{side}_lon") == F.col("lon"))
-        )
-
-    located = with_both.where(F.col("lat").isNotNull())
-    is_start = ~same("prev")
-    is_end = ~same("next")
-    # Run starts and run ends alternate in address order, so a start that is
-    # not itself an end finds its end on the next event.
-    events = located.where(is_start | is_end).select(
-        "first_address", "last_address", "lat", "lon",
-        is_start.alias("_start"), is_end.alias("_end"),
-    )
-    bucket = F.shiftright(F.col("first_address"), 16)
-    events = with_next(events, "first_address", bucket, ["last_address"])
-    run_last = F.when(F.col("_end"), F.col("last_address")).otherwise(F.col("next_last_address"))
-    return events.where("_start").select(
-        "first_address", run_last.alias("last_address"), "lat", "lon"
+    pieces = with_next(_elementary_pieces(dim), "first_address", bucket, ["lat", "lon"], "prev")
+    same = F.col("lat").eqNullSafe(F.col("prev_lat")) & F.col("lon").eqNullSafe(F.col("prev_lon"))
+    starts = with_next(pieces.where(~same), "first_address", bucket, ["first_address"])
+    return starts.where(F.col("lat").isNotNull()).select(
+        "first_address",
+        F.coalesce(F.col("next_first_address") - 1, F.lit(FULL_RANGE_END)).alias("last_address"),
+        "lat", "lon",
     )
 
 

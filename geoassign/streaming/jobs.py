@@ -9,6 +9,7 @@ from ..operators.blocks import flatten_ranges
 from ..operators.parse import parse_request_lines
 from ..operators.ranges import RangeTable, locate_in_ranges, range_table
 from ..operators.spatial import nearest_within
+from ..session import materialize
 
 REQUEST_SCHEMA = "request_id BIGINT, event_ts TIMESTAMP, received_ts TIMESTAMP, line STRING"
 
@@ -18,11 +19,13 @@ def assignment_lookup(network_dim: DataFrame, airport_dim: DataFrame,
     """Disjoint address ranges, each with the nearest airport of its position (or NULL).
 
     Built once and checkpointed; streams and daily runs look each address up in
-    the few ranges of its cell.
+    the few ranges of its cell.  Cutting the ranges into cells reads them several
+    times, so they are computed before.  Every micro-batch and every daily run
+    reads the whole table, so it holds nothing but the airport.
     """
     nearest = nearest_within(network_dim, airport_dim, radius_km)
     ranges = flatten_ranges(network_dim).join(nearest, ["lat", "lon"], "left")
-    return range_table(ranges, ("lat", "lon", "iata", "distance_km"))
+    return range_table(materialize(ranges.select("first_address", "last_address", "iata")), ("iata",))
 
 
 def assign_rows(valid: DataFrame, lookup: RangeTable) -> DataFrame:

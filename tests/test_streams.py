@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoassign.operators.blocks import disjoint_blocks, flatten_ranges
 from geoassign.operators.ranges import locate_in_ranges, range_table
 from geoassign.session import new_folder
+from geoassign.streaming import jobs as stream_jobs
 from geoassign.streaming.backfill import replay
 from geoassign.streaming.jobs import (
     REQUEST_SCHEMA,
@@ -66,6 +67,32 @@ def test_disjoint_blocks_are_as_large_as_possible(blocks):
         assert length == 1 or cut.get((sibling, length)) != at
 
 
+def test_ranges_of_odd_dimensions(spark):
+    def flat(*rows):
+        dim = spark.createDataFrame(rows, "network long, prefix_len int, lat double, lon double")
+        return sorted(map(tuple, flatten_ranges(dim).collect()))
+
+    end = 1 << 32
+    assert flat() == []
+    assert flat((0, 1, 1.0, 1.0), (end >> 1, 1, 1.0, 1.0)) == [(0, end - 1, 1.0, 1.0)]
+    assert flat((end - 1, 32, 1.0, 1.0), (0, 32, 1.0, 1.0)) == [(0, 0, 1.0, 1.0), (end - 1, end - 1, 1.0, 1.0)]
+    # A block repeats the position of the one around it, and another one cuts that in two.
+    assert flat((10 << 24, 8, 0.0, 1.0), ((10 << 24) + 256, 24, 0.0, 1.0), ((10 << 24) + 512, 24, 0.0, 2.0)) == [
+        (10 << 24, (10 << 24) + 511, 0.0, 1.0), ((10 << 24) + 512, (10 << 24) + 767, 0.0, 2.0),
+        ((10 << 24) + 768, (11 << 24) - 1, 0.0, 1.0)]
+
+
+def test_lookup_is_cut_from_ranges_computed_once(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(stream_jobs, "range_table", lambda ranges, columns: given.append((ranges, columns)))
+    assignment_lookup(spark.createDataFrame([(10 << 24, 8, 48.0, 2.0)], "network long, prefix_len int, lat double, lon double"),
+                      spark.createDataFrame([("PAA", 48.0, 3.0)], "iata string, lat double, lon double"))
+    [(ranges, columns)] = given
+    plan = ranges._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    assert ranges.columns == ["first_address", "last_address", *columns] and columns == ("iata",)
+
+
 def requests(spark, rows):
     return spark.createDataFrame(rows, "request_id long, event long, received long, line string").select(
         "request_id", F.timestamp_micros("event").alias("event_ts"), F.timestamp_micros("received").alias("received_ts"),
