assignment_change_feed: read only the requests and blocks that a run needs

Symptom: every run read the whole request table three times, and built the block dimension of the run before once more.
Evidence: Spark event log, 15 runs over 192,000 requests: 12.9 million rows read, 876 jobs, 111 MB shuffled, 95 CPU seconds.
Fix: requests are split by day of arrival once, so that a run reads only the days it asks for, and each run keeps its block dimension for the next one.
Effect: at 1 GB of input CPU 3053 -> 2696 s, shuffle 8.23 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 31.22 -> 11.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 109 -> 201 MB; at 6 GB of input CPU 10144 -> 8422 s, shuffle 58.36 -> 66.92 GB, spill 0.00 -> 0.00 GB, read 187.47 -> 69.71 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 499 -> 447 MB; with hot keys, at 1 GB of input CPU 3115 -> 2541 s, shuffle 8.19 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 31.22 -> 11.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 109 -> 201 MB.

@@ -19,10 +19,12 @@ from ..operators.dimensions import airport_dimension, network_dimension
 from ..operators.prefix import longest_prefix_match, prefix_matches
 from ..operators.spatial import nearest_within
 from ..session import folder_exists, new_folder, written
+from ..sources.feeds import received_between, split_by_day
 from .assign import ParsedFeeds
 
 ADDRESSES = "ip_long long, lat double, lon double, iata string"
 POSITIONS = "lat double, lon double, iata string"
+RUNS = "run_micros long, addresses string, positions string, changes string, blocks string"
 LONG_AGO = -(2 ** 62)
 
 
@@ -34,10 +36,10 @@ class ChangeFeed:
 
     def _log(self):
         path = f"{self.root}/runs"
-        return self.spark.read.parquet(path) if folder_exists(self.spark, path) else None
+        return self.spark.read.schema(RUNS).parquet(path) if folder_exists(self.spark, path) else None
 
     def last_run(self):
-        """Log entry of the latest run, or None: run_micros, addresses, positions, changes."""
+        """Log entry of the latest run, or None: run_micros, addresses, positions, changes, blocks."""
         log = self._log()
         return None if log is None else log.orderBy(F.desc("run_micros")).first()
 
@@ -56,18 +58,22 @@ class ChangeFeed:
         if last is not None and at <= last.run_micros:
             return False
         read = self.spark.read
-        now, before = (F.timestamp_micros(F.lit(t)) for t in (at, last.run_micros if last else LONG_AGO))
+        now, before, long_ago = (
+            F.timestamp_micros(F.lit(t)) for t in (at, last.run_micros if last else LONG_AGO, LONG_AGO))
         known = read.parquet(last.addresses) if last else self.spark.createDataFrame([], ADDRESSES)
-        network = written(network_dimension(blocks, now), "published-blocks")
+        dimension = self._write(network_dimension(blocks, now), "published-blocks", at)
+        network = read.parquet(dimension)
 
         positions = self._write(self._positions(last, network, airports, before, now),
                                 "published-positions", at)
 
-        arrived = requests.where((F.col("received_ts") > before) & (F.col("received_ts") <= now))
+        arrived = received_between(requests, before, now)
         stale = arrived.select("ip_long").distinct().join(known, "ip_long", "left_anti")
         if last:
+            # Logs written before runs kept their blocks name none.
+            earlier_blocks = read.parquet(last.blocks) if last.blocks else network_dimension(blocks, before)
             touched = network.where(F.col("last_release_ts") > before).join(
-                network_dimension(blocks, before), ["network", "prefix_len", "lat", "lon"], "left_anti")
+                earlier_blocks, ["network", "prefix_len", "lat", "lon"], "left_anti")
             stale = stale.unionByName(
                 prefix_matches(known, touched, block_cols=()).select("ip_long").distinct())
         stale = written(stale, "published-stale")
@@ -87,15 +93,14 @@ class ChangeFeed:
             moved = current.join(known.select("ip_long", F.col("lat").alias("was_lat"),
                                               F.col("iata").alias("iata_before")), "ip_long").where(
                 ~was_located | ~F.col("iata").eqNullSafe(F.col("iata_before")))
-            earlier = requests.where(F.col("received_ts") <= before).join(moved, "ip_long")
+            earlier = received_between(requests, long_ago, before).join(moved, "ip_long")
             changes = changes.unionByName(earlier.dropDuplicates(["request_id"]).select(
                 "request_id", "uuid", F.when(was_located, "changed").otherwise("added").alias("change"),
                 "iata_before", "iata"))
         entry = (at, addresses, positions,
-                 self._write(changes.select(now.alias("run_ts"), "*"), "published-changes", at))
-        self.spark.createDataFrame(
-            [entry], "run_micros long, addresses string, positions string, changes string"
-        ).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+                 self._write(changes.select(now.alias("run_ts"), "*"), "published-changes", at),
+                 dimension)
+        self.spark.createDataFrame([entry], RUNS).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
         return True
 
     def _positions(self, last, network: DataFrame, airports: DataFrame, before, now) -> DataFrame:
@@ -123,7 +128,8 @@ def assignment_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     ends = [df.agg(F.max(F.unix_micros(c))).first()[0] for df, c in (
         (airports, "release_ts"), (feeds.requests, "received_ts"))]
     end = max([t for t in ends if t is not None] + list(releases), default=0)
+    requests = split_by_day(feeds.valid_requests().select("request_id", "uuid", "ip_long", "received_ts"))
     feed = ChangeFeed(spark, new_folder(spark, "change-feed"))
     for at in sorted(releases | {end}):
-        feed.publish(at, blocks, airports, feeds.valid_requests())
+        feed.publish(at, blocks, airports, requests)
     return feed.changes()

@@ -10,7 +10,7 @@ from geoassign.operators.coverage import greedy_hubs
 from geoassign.plans.assign import ParsedFeeds, assign
 from geoassign.plans.change_feed import ChangeFeed, assignment_change_feed
 from geoassign.session import materialize, new_folder
-from geoassign.sources.feeds import read_feeds
+from geoassign.sources.feeds import read_feeds, received_between, split_by_day
 
 
 def applied(rows):
@@ -74,6 +74,25 @@ def test_repeated_and_broken_runs_leave_one_copy(spark):
         (3, 1, "changed", None, "TIA"), (3, 3, "added", None, "TIA"), (day, 5, "added", None, "TIA")], key=str)
 
 
+def test_requests_split_by_day_are_read_by_day(spark):
+    # Requests are made up for the test; one comes twice, one has no user id, one no time of arrival.
+    rows = spark.createDataFrame(
+        [(1, "u", "2026-07-01 23:59:59.999999"), (1, "u", "2026-07-01 23:59:59.999999"), (2, None, "2026-07-02 00:00:00"),
+         (3, "v", "2026-07-03 12:00:00"), (4, "w", None)], "request_id long, uuid string, at string"
+    ).selectExpr("request_id", "uuid", "timestamp(at) received_ts")
+    split = split_by_day(rows)
+    assert sorted(r.request_id for r in split.collect()) == [1, 1, 2, 3, 4]
+    at = lambda text: F.lit(text).cast("timestamp")
+    for after, until, ids in (("2026-07-01 12:00:00", "2026-07-02 00:00:00", [1, 1, 2]),
+                              ("2026-07-01 23:59:59.999999", "2026-07-03 11:00:00", [2]),
+                              ("2026-07-02 00:00:00", "2026-07-03 12:00:00", [3])):
+        found = received_between(split, at(after), at(until))
+        assert sorted(r.request_id for r in found.collect()) == ids
+        assert sorted(r.request_id for r in received_between(rows, at(after), at(until)).collect()) == ids
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "received_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def _km(a, b):
     p, q = math.radians(a[0]), math.radians(b[0])
     h = (math.sin(math.radians(b[0] - a[0]) / 2) ** 2
