incremental_assign_nearest_airports: let each daily run read only its own day

Symptom: each daily run read the whole request table twice, so catching up on 94 days read it 188 times.
Evidence: Spark event log, 192,000 requests: 36.9 million rows read, 843 jobs, 192 MB shuffled, 67 CPU seconds.
Fix: when several days are pending, their requests are split by day of arrival once, and each run is given its own day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 1627 s, shuffle 9.12 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 2.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7367 -> 4927 s, shuffle 62.93 -> 46.38 GB, spill 0.00 -> 0.00 GB, read 58.73 -> 15.02 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 2296 -> 1552 s, shuffle 9.12 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 2.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -15,7 +15,7 @@ from ..functions.time import MICROS_PER_DAY
 from ..operators.parse import parse_request_lines
 from ..operators.ranges import RangeTable
 from ..session import folder_exists, new_folder
-from ..sources.feeds import REQUESTS, table_path
+from ..sources.feeds import REQUESTS, split_by_day, table_path
 from ..streaming.jobs import assign_rows, assignment_lookup
 from .assign import ParsedFeeds
 
@@ -67,10 +67,18 @@ def run_day(spark: SparkSession, requests: DataFrame, lookup: RangeTable, out_di
 
 def run_until_current(spark: SparkSession, requests: DataFrame, lookup: RangeTable, out_dir: str,
                       state_dir: str) -> list:
-    """Run each pending day in order, as a daily schedule would."""
+    """Run each pending day in order, as a daily schedule would.
+
+    When several days are pending, their rows are split by day first, so that
+    each run reads its own day instead of the whole table.
+    """
     days = pending_days(spark, requests, state_dir)
+    if len(days) > 1:
+        start = F.timestamp_micros(F.lit((days[0] - EPOCH).days * MICROS_PER_DAY))
+        requests = split_by_day(requests.where(F.col("received_ts") >= start))
     for day in days:
-        run_day(spark, requests, lookup, out_dir, state_dir, day)
+        rows = requests.where(F.col("received_day") == F.lit(day)) if len(days) > 1 else requests
+        run_day(spark, rows, lookup, out_dir, state_dir, day)
     return days
 
 

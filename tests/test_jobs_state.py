@@ -13,7 +13,8 @@ from geoassign.operators.dimensions import BLOCK_KEY, network_dimension
 from geoassign.operators.parse import parse_block_lines
 from geoassign.plans.assign import ParsedFeeds
 from geoassign.plans.assignment_reports import assign_nearest_airports, impossible_travel, AssignmentRun
-from geoassign.plans.incremental import pending_days, read_output, run_day
+from geoassign.plans import incremental
+from geoassign.plans.incremental import pending_days, read_output, run_day, run_until_current
 from geoassign.plans.upsert import KeyedTable, apply_releases
 from geoassign.session import new_folder
 from geoassign.sources.feeds import read_feeds, read_table
@@ -125,3 +126,33 @@ def test_rows_that_arrive_after_a_run_make_their_day_pending_again(spark, folder
     run_day(spark, as_feed(morning), lookup, out, state, day)
     assert pending_days(spark, as_feed(morning), state) == []
     assert pending_days(spark, as_feed(evening), state) == [day]
+
+
+def test_each_run_of_a_backlog_is_given_its_own_day(spark, monkeypatch):
+    # Blocks, airports and requests are made up for the test.
+    lookup = assignment_lookup(
+        spark.createDataFrame([(10 << 24, 8, 48.0, 2.0)], "network long, prefix_len int, lat double, lon double"),
+        spark.createDataFrame([("PAA", 48.0, 3.0)], "iata string, lat double, lon double"))
+    rows = [(1, "2026-07-01 00:00:00", "u,10.0.0.1"), (1, "2026-07-01 00:00:00", "u,10.0.0.1"),
+            (2, "2026-07-01 23:59:59.999999", "v,10.0.0.2"), (3, "2026-07-02 00:00:00", None),
+            (4, "2026-07-04 12:00:00", "w,10.0.0.1"), (5, "2026-07-04 13:00:00", "w,99.0.0.1")]
+    later = [(6, "2026-07-04 18:00:00", "x,10.0.0.1"), (7, "2026-07-05 01:00:00", "x,10.0.0.1")]
+    as_feed = lambda rows: spark.createDataFrame(rows, "request_id long, at string, line string").selectExpr(
+        "request_id", "timestamp(at) event_ts", "timestamp(at) received_ts", "line")
+    given = {}
+
+    def noted(spark, requests, lookup, out, state, day):
+        given[day.day] = sorted(r.request_id for r in requests.select("request_id").collect())
+        return run_day(spark, requests, lookup, out, state, day)
+
+    monkeypatch.setattr(incremental, "run_day", noted)
+    state, out = new_folder(spark, "state"), new_folder(spark, "out")
+    run_until_current(spark, as_feed(rows), lookup, out, state)
+    assert given == {1: [1, 1, 2], 2: [3], 4: [4, 5]}
+    given.clear()
+    run_until_current(spark, as_feed(rows + later), lookup, out, state)
+    assert given == {4: [4, 5, 6], 5: [7]}
+    assert run_until_current(spark, as_feed(rows + later), lookup, out, state) == []
+    found = sorted((r.request_id, r.uuid, r.iata, r.received_day.day) for r in read_output(spark, out).collect())
+    assert found == [(1, "u", "PAA", 1), (1, "u", "PAA", 1), (2, "v", "PAA", 1), (4, "w", "PAA", 4),
+                     (6, "x", "PAA", 4), (7, "x", "PAA", 5)]
